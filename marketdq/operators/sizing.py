@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketdq.session import checkpoint_root
@@ -20,10 +20,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "left",
                max_rows: int = 2_000_000, null_safe: bool = False,
                cut: bool = True) -> DataFrame:
@@ -41,7 +37,10 @@ def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "left
         side = F.broadcast(side)
     if not null_safe:
         return big.join(side, on=on, how=how)
-    cond = null_safe_on(big, side, on)
-    joined = big.join(side, cond, how)
-    return joined.select(*[big[c] for c in big.columns],
-                         *[side[c] for c in side.columns if c not in on])
+    # Rename the small side's keys so that every column resolves by name,
+    # even when `small` is an aggregate of `big` itself.
+    renamed = {k: f"_rhs_{k}" for k in on}
+    side = side.withColumnsRenamed(renamed)
+    cond = reduce(lambda a, b: a & b,
+                  [F.col(k).eqNullSafe(F.col(r)) for k, r in renamed.items()])
+    return big.join(side, cond, how).drop(*renamed.values())
