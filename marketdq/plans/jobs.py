@@ -101,13 +101,19 @@ def merge_into_silver(spark: SparkSession, tables: QualityTables, validated: Dat
 
 
 def silver_step(spark: SparkSession, landed: DataFrame, reference: DataFrame,
-                tables: QualityTables, at: datetime | None = None) -> dict:
+                tables: QualityTables, at: datetime | None = None,
+                partition_values: dict | None = None) -> dict:
     """Enforce, validate, record metrics, quarantine and merge one set of landed batches.
 
-    The validated rows are persisted once and feed every output. Returns
+    The validated rows are persisted once and feed every output. Quarantine
+    and metrics are partitioned by `batch_id`, then by the keys of
+    `partition_values` (constant columns such as a micro-batch id), so a
+    rewrite replaces exactly the partitions this input produced. Returns
     the number of batches and quarantined rows, and the new silver version
     (None when the input held no rows).
     """
+    extra = {k: F.lit(v) for k, v in (partition_values or {}).items()}
+    parts = ["batch_id", *extra]
     landed = landed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         validated = validate_bars(landed, reference).persist(StorageLevel.MEMORY_AND_DISK)
@@ -116,16 +122,17 @@ def silver_step(spark: SparkSession, landed: DataFrame, reference: DataFrame,
                              F.sum(F.col("total_records") - F.col("valid_records")).alias("bad")).first()
         if not summary["batches"]:
             return {"batches": 0, "quarantined": 0, "silver_version": None}
-        overwrite_partitions(scores.withColumn("recorded_at", _clock(at)), tables.batch_scores,
-                             ["batch_id"])
+        overwrite_partitions(scores.withColumn("recorded_at", _clock(at)).withColumns(extra),
+                             tables.batch_scores, parts)
         profile = metrics.null_profile(landed, ["batch_id"], PROFILED_COLUMNS,
                                        nan_columns=list(PRICE_COLUMNS))
         overwrite_partitions(profile.select("batch_id", "column_name", "null_count",
-                                            pct("null_count", "_rows").alias("null_pct")),
-                             tables.null_profile, ["batch_id"])
+                                            pct("null_count", "_rows").alias("null_pct"))
+                             .withColumns(extra), tables.null_profile, parts)
         if summary["bad"]:
             q = quarantine_records(validated, ALL_RULES, quarantined_at=_clock(at))
-            overwrite_partitions(q.select(*QUARANTINE_COLUMNS), tables.quarantine, ["batch_id"])
+            overwrite_partitions(q.select(*QUARANTINE_COLUMNS).withColumns(extra),
+                                 tables.quarantine, parts)
         version = merge_into_silver(spark, tables, validated)
         scores.unpersist()
         validated.unpersist()
