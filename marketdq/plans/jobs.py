@@ -32,6 +32,7 @@ from marketdq.plans.layers import (
     silver_from_validated,
 )
 from marketdq.plans.schemas import SILVER_SCHEMA
+from marketdq.plans.ticks import score_tick_prices
 from marketdq.sinks.storage import exists
 from marketdq.sinks.versioned import current_version, read_current, write_version
 from marketdq.sinks.writers import overwrite_partitions, replace_table
@@ -227,3 +228,9 @@ def quarantine_summary(quarantine: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("quarantine_count"),
                  F.min("quarantine_timestamp").alias("first_seen"),
                  F.max("quarantine_timestamp").alias("last_seen")))
+
+
+def run_gold_ticks(spark: SparkSession, bronze: DataFrame, gold_path: str,
+                   threshold: float = 3.0, at: datetime | None = None) -> None:
+    """Score every bronze tick against its symbol's history and replace the gold tick table."""
+    replace_table(score_tick_prices(bronze, threshold, detected_at=_clock(at)), gold_path)

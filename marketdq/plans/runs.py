@@ -63,3 +63,32 @@ def quarantine_bars(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     """Report 3 over the quarantine table written for all landed bars."""
     return jobs.quarantine_summary(quarantine_bars(spark, root))
+
+
+def gold_tick_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Gold ticks scored from a bronze tick table written in batch, read back."""
+    from marketdq.plans.schemas import BRONZE_TICK_SCHEMA
+    from marketdq.plans.ticks import messages
+    from marketdq.streaming.bronze import bronze_ticks
+
+    folder = work_folder(spark, "gold-ticks")
+    bronze_ticks(messages(spark, root), run_id=folder.rsplit("-", 1)[-1]).write.parquet(f"{folder}/bronze")
+    jobs.run_gold_ticks(spark, spark.read.schema(BRONZE_TICK_SCHEMA).parquet(f"{folder}/bronze"),
+                        f"{folder}/gold")
+    return spark.read.parquet(f"{folder}/gold")
+
+
+def csv_backfill_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Silver from landed bars with the bars of every vendor CSV drop merged in."""
+    from datetime import datetime, timezone
+
+    from marketdq.operators.csv_parse import parse_bar_csv_lines
+    from marketdq.plans.vendor_csv import csv_bars_as_landed, csv_lines
+
+    tables = _tables(spark, "csv-backfill")
+    ref = ticker_reference(spark, root)
+    jobs.run_silver_refresh(spark, landed_bars(spark, root), ref, tables)
+    loaded_at = F.lit(datetime.now(timezone.utc)).cast("timestamp")
+    csv_rows = csv_bars_as_landed(parse_bar_csv_lines(csv_lines(spark, root)), "csv-backfill", loaded_at)
+    jobs.silver_step(spark, csv_rows, ref, tables)
+    return jobs.read_silver(spark, tables)

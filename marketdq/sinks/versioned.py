@@ -28,10 +28,15 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{_PREFIX}{version:08d}"
 
 
-def current_version(spark: SparkSession, root: str) -> int | None:
-    """The newest version whose write completed, or None."""
+def next_version(spark: SparkSession, root: str) -> int:
+    known = _versions(spark, root)
+    return (known[-1] + 1) if known else 1
+
+
+def current_version(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> int | None:
+    """The newest version whose write completed (its `marker` exists), or None."""
     for v in reversed(_versions(spark, root)):
-        if exists(spark, f"{version_path(root, v)}/_SUCCESS"):
+        if exists(spark, f"{version_path(root, v)}/{marker}"):
             return v
     return None
 
@@ -57,9 +62,7 @@ def write_version(df: DataFrame, root: str, fmt: str = "parquet",
     The new folder is fresh, so a failed or interrupted write leaves the
     previous version current; it becomes current only once committed.
     """
-    spark = df.sparkSession
-    known = _versions(spark, root)
-    version = (known[-1] + 1) if known else 1
+    version = next_version(df.sparkSession, root)
     writer: DataFrameWriter = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
