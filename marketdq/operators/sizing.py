@@ -7,17 +7,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketdq.session import checkpoint_root
+from marketdq.session import work_folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing `df` to the shared checkpoint folder.
+    """Cut lineage by writing `df` as a Parquet table under the checkpoint folder.
 
-    Reliable checkpoints survive the loss of the executors that computed
-    them, unlike cached or locally checkpointed blocks.
+    The written table survives the loss of the executors that computed it,
+    unlike cached or locally checkpointed blocks, and reads back columnar
+    with pruning, which row-serialized RDD checkpoints do not.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_folder(df.sparkSession, "cut")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "left",

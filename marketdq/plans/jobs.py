@@ -34,7 +34,12 @@ from marketdq.plans.layers import (
 from marketdq.plans.schemas import SILVER_SCHEMA
 from marketdq.plans.ticks import score_tick_prices
 from marketdq.sinks.storage import exists
-from marketdq.sinks.versioned import current_version, read_current, write_version
+from marketdq.sinks.versioned import (
+    current_version,
+    read_current,
+    replace_keyed_rows,
+    write_version,
+)
 from marketdq.sinks.writers import overwrite_partitions, replace_table
 
 VALIDATED_COLUMNS = (
@@ -123,13 +128,13 @@ def silver_step(spark: SparkSession, landed: DataFrame, reference: DataFrame,
                              F.sum(F.col("total_records") - F.col("valid_records")).alias("bad")).first()
         if not summary["batches"]:
             return {"batches": 0, "quarantined": 0, "silver_version": None}
-        overwrite_partitions(scores.withColumn("recorded_at", _clock(at)).withColumns(extra),
-                             tables.batch_scores, parts)
+        replace_keyed_rows(scores.withColumn("recorded_at", _clock(at)).withColumns(extra),
+                           tables.batch_scores, parts)
         profile = metrics.null_profile(landed, ["batch_id"], PROFILED_COLUMNS,
                                        nan_columns=list(PRICE_COLUMNS))
-        overwrite_partitions(profile.select("batch_id", "column_name", "null_count",
-                                            pct("null_count", "_rows").alias("null_pct"))
-                             .withColumns(extra), tables.null_profile, parts)
+        replace_keyed_rows(profile.select("batch_id", "column_name", "null_count",
+                                          pct("null_count", "_rows").alias("null_pct"))
+                           .withColumns(extra), tables.null_profile, parts)
         if summary["bad"]:
             q = quarantine_records(validated, ALL_RULES, quarantined_at=_clock(at))
             overwrite_partitions(q.select(*QUARANTINE_COLUMNS).withColumns(extra),
@@ -145,9 +150,10 @@ def silver_step(spark: SparkSession, landed: DataFrame, reference: DataFrame,
 
 def pending_batches(spark: SparkSession, landed: DataFrame, tables: QualityTables) -> DataFrame:
     """Landed rows of batches that have no recorded score yet."""
-    if not exists(spark, tables.batch_scores):
+    recorded = read_current(spark, tables.batch_scores)
+    if recorded is None:
         return landed
-    done = spark.read.parquet(tables.batch_scores).select("batch_id").distinct()
+    done = recorded.select("batch_id").distinct()
     return landed.join(done, "batch_id", "left_anti").select(*landed.columns)
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from marketdq.functions import pct
 from marketdq.operators import grouped, metrics
-from marketdq.operators.decode import decode_ticks
+from marketdq.operators.decode import EMPTY_BODY, decode_ticks
+from marketdq.operators.sizing import materialize
 from marketdq.sources.tables import TICK_MESSAGES, read_table
 
 SYMBOL = ["symbol"]
@@ -25,17 +26,32 @@ def messages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, TICK_MESSAGES)
 
 
+DECODED_COLUMNS = ("seq_no", "hub_partition", "enqueued_time", "symbol", "event_time", "price",
+                   "volume", "source_system", "corrupt_record", "decode_failure")
+
+
 def decoded_ticks(spark: SparkSession, root: str) -> DataFrame:
-    """One decoded tick per hub message, undecodable ones included."""
-    return decode_ticks(messages(spark, root))
+    """One decoded tick per hub message, undecodable ones included.
 
+    The decoded rows are written once to the checkpoint folder, as the
+    bronze table is in production: filters on decoded fields then read
+    stored columns instead of pushing into the parser, which would parse
+    each body once per referenced field.
+    """
+    return materialize(decode_ticks(messages(spark, root)).select(*DECODED_COLUMNS))
 
-def decode_failures(spark: SparkSession, root: str) -> DataFrame:
+
+def failures_of(decoded: DataFrame) -> DataFrame:
     """Messages whose body does not decode cleanly, with the kind of failure and the text."""
-    return (decoded_ticks(spark, root).where(F.col("decode_failure").isNotNull())
+    text = F.when(F.col("decode_failure") == EMPTY_BODY, F.lit("")).otherwise(F.col("corrupt_record"))
+    return (decoded.where(F.col("decode_failure").isNotNull())
             .select("seq_no", "hub_partition", "enqueued_time",
-                    F.col("decode_failure").alias("failure"),
-                    F.col("body").cast("string").alias("body_text")))
+                    F.col("decode_failure").alias("failure"), text.alias("body_text")))
+
+
+def decode_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine of hub messages whose body does not decode cleanly."""
+    return failures_of(decoded_ticks(spark, root))
 
 
 def score_tick_prices(ticks: DataFrame, threshold: float = 3.0,

@@ -72,3 +72,19 @@ def write_version(df: DataFrame, root: str, fmt: str = "parquet",
         writer = writer.option(k, v)
     writer.save(version_path(root, version))
     return version
+
+
+def replace_keyed_rows(df: DataFrame, root: str, keys: list[str], files: int = 1) -> int:
+    """Write a new version: stored rows whose keys are absent from `df`, plus `df`.
+
+    Suits small tables with one or a few rows per key, such as per-batch
+    metrics: a replayed batch replaces its own rows, and readers switch to
+    the new version only once it is complete.
+    """
+    spark = df.sparkSession
+    current = read_current(spark, root)
+    merged = df
+    if current is not None:
+        kept = current.join(df.select(*keys).distinct(), keys, "left_anti")
+        merged = kept.unionByName(df)
+    return write_version(merged.coalesce(files), root)

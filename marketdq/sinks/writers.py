@@ -12,9 +12,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
     """Replace exactly the partitions present in `df`, leaving the others.
 
     Replaying a batch rewrites its partition instead of adding a copy, so
-    retries are safe. Nothing is written for an empty frame.
+    retries are safe. Nothing is written for an empty frame. Rows are
+    rebalanced on the partition columns first: each partition gets few
+    files, and adaptive execution splits a partition holding a large share
+    of the rows across tasks.
     """
-    (df.write.format(fmt).mode("overwrite")
+    (df.hint("rebalance", *partition_by).write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).save(path))
 
