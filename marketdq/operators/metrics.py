@@ -55,16 +55,18 @@ def record_completeness(df: DataFrame, fields: list[str], out_col: str = "comple
 
 
 def duplicate_rate(df: DataFrame, keys: list[Column], by: list[str],
-                   overall: bool = True, approx_rsd: float | None = None) -> DataFrame:
+                   overall: bool = True, approx_lg_k: int | None = None) -> DataFrame:
     """Rows minus distinct keys, as a share of rows, per group and overall.
 
-    A NULL part of a key counts as one value. With `approx_rsd`, distinct
-    keys are estimated with HyperLogLog++ at that relative standard
-    deviation, which keeps the state per group bounded.
+    A NULL part of a key counts as one value. With `approx_lg_k`, distinct
+    keys are estimated by a HyperLogLog sketch of 2^lg_k buckets over a
+    64-bit hash of the key (relative standard error about 1.04 / 2^(lg_k/2));
+    the sketch per group has a fixed size and merges across tasks.
     """
-    key = F.struct(*keys)
-    distinct = (F.approx_count_distinct(key, approx_rsd) if approx_rsd
-                else F.count_distinct(key))
+    if approx_lg_k:
+        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*keys), approx_lg_k))
+    else:
+        distinct = F.count_distinct(F.struct(*keys))
     aggs = [F.count(F.lit(1)).alias("total_records"), distinct.alias("distinct_keys")]
     if overall and len(by) == 1:
         # One scan for both levels; the total row has a NULL group value.

@@ -129,11 +129,15 @@ def tick_duplicate_rate(spark: SparkSession, root: str) -> DataFrame:
                                   [F.col("symbol"), F.col("event_time")], SOURCE, overall=False)
 
 
-def tick_duplicate_rate_approx(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
-    """Tick duplicate rate with HyperLogLog++ distinct counts of bounded size."""
+def tick_duplicate_rate_approx(spark: SparkSession, root: str, lg_k: int = 16) -> DataFrame:
+    """Tick duplicate rate with distinct keys estimated by a fixed-size HyperLogLog sketch.
+
+    lg_k = 16 gives a relative standard error near 0.4%, so the estimate
+    stays well within 2% of the exact count.
+    """
     return metrics.duplicate_rate(decoded_ticks(spark, root),
                                   [F.col("symbol"), F.col("event_time")], SOURCE,
-                                  overall=False, approx_rsd=rsd)
+                                  overall=False, approx_lg_k=lg_k)
 
 
 def tick_anomaly_rate_by_symbol(spark: SparkSession, root: str) -> DataFrame:
