@@ -26,6 +26,12 @@ def validity_score(validated: DataFrame, by: list[str], verdict_col: str = VERDI
             .withColumn(score, pct(valid, total)))
 
 
+def dq_score(validated: DataFrame, verdict_col: str = VERDICT) -> DataFrame:
+    """One row: the share of TRUE verdicts over all rows, 0.0 for empty input."""
+    return validity_score(validated, [], verdict_col).withColumn(
+        "dq_score", F.coalesce(F.col("dq_score"), F.lit(0.0)))
+
+
 def null_profile(df: DataFrame, by: list[str], columns: list[str],
                  nan_columns: list[str]) -> DataFrame:
     """Count and share of NULL (or NaN, for `nan_columns`) values per column.
