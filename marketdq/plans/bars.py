@@ -292,3 +292,31 @@ def rolling_dq_trend(spark: SparkSession, root: str, rows: int = 7) -> DataFrame
     return (scorecard(spark, root)
             .withColumn("rolling_7d_avg_dq_score", F.avg("dq_score").over(w))
             .select("report_date", "ticker", "source_system", "dq_score", "rolling_7d_avg_dq_score"))
+
+
+def bar_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Per source: landed keys, keys revised by later records, and the size of the revisions.
+
+    A key is (ticker, trade day, source). Each distinct record id is one
+    version; replays repeat a record id and are not versions. A corrected
+    key has more than one version; its revision is the absolute change of
+    close from the earliest to the newest version (by ingestion time, then
+    record id). Two partial aggregations, so a key with many rows costs one
+    row per task before the shuffle.
+    """
+    b = landed_bars(spark, root).withColumn("trade_day", strict_date("trade_date"))
+    order = F.struct("ingestion_timestamp", "record_id")
+    keys = (b.groupBy("source_system", "ticker", "trade_day")
+            .agg(F.count_distinct("record_id").alias("_versions"),
+                 F.min_by("close_price", order).alias("_first_close"),
+                 F.max_by("close_price", order).alias("_last_close")))
+    corrected = F.col("_versions") > 1
+    return (keys.groupBy("source_system")
+            .agg(F.count(F.lit(1)).alias("keys"),
+                 F.count_if(corrected).alias("corrected_keys"),
+                 F.sum(F.col("_versions") - 1).alias("correction_records"),
+                 F.avg(F.when(corrected, F.abs(F.col("_last_close") - F.col("_first_close"))))
+                 .alias("mean_abs_close_revision"))
+            .withColumn("corrected_key_pct", pct("corrected_keys", "keys"))
+            .select("source_system", "keys", "corrected_keys", "correction_records",
+                    "corrected_key_pct", "mean_abs_close_revision"))

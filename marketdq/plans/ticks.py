@@ -7,7 +7,7 @@ so these reports agree with the bronze table row for row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketdq.functions import pct
@@ -151,3 +151,32 @@ def tick_scorecard(spark: SparkSession, root: str) -> DataFrame:
     g = (gold_ticks(spark, root).where(F.col("event_time").isNotNull())
          .withColumn("report_date", F.to_date("event_time")))
     return metrics.scorecard(g, ["report_date", "symbol", "source_system"])
+
+
+# Lateness buckets by hours between event time and hub acceptance, in order.
+LATENESS_BUCKETS = (("on_time", 1), ("late_1h_6h", 6), ("late_6h_24h", 24), ("late_24h_72h", 72))
+
+
+def tick_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Messages per source and lateness bucket, with their share of the source.
+
+    Lateness is the time from a tick's event time to its acceptance by the
+    hub. Buckets: `ahead` when accepted before the event time, then
+    on_time under an hour, 1-6 h, 6-24 h, 24-72 h and `late_over_72h`;
+    `no_event_time` when the event time is missing. Late feeds show here
+    before they distort a day's scorecard.
+    """
+    t = decoded_ticks(spark, root)
+    hours = (F.unix_micros("enqueued_time") - F.unix_micros("event_time")) / F.lit(3_600_000_000)
+    bucket = F.when(F.col("event_time").isNull(), F.lit("no_event_time")).when(hours < 0, F.lit("ahead"))
+    for name, limit in LATENESS_BUCKETS:
+        bucket = bucket.when(hours < limit, F.lit(name))
+    bucket = bucket.otherwise(F.lit("late_over_72h"))
+    counts = (t.withColumns({"lateness_bucket": bucket, "_hours": hours})
+              .groupBy("source_system", "lateness_bucket")
+              .agg(F.count(F.lit(1)).alias("message_count"),
+                   F.max("_hours").alias("max_lateness_hours")))
+    total = Window.partitionBy("source_system")
+    return (counts.withColumn("share_pct", pct("message_count", F.sum("message_count").over(total)))
+            .select("source_system", "lateness_bucket", "message_count", "share_pct",
+                    "max_lateness_hours"))

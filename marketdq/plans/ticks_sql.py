@@ -139,3 +139,22 @@ SELECT CAST(event_time AS DATE) AS report_date, symbol, source_system, count(*)
   count_if(is_price_anomaly) AS anomaly_count, count(*) - count_if(is_price_anomaly) AS clean_count,
   {pct_sql('count(*) - count_if(is_price_anomaly)', 'count(*)')} AS dq_score
 FROM flagged_ticks WHERE event_time IS NOT NULL GROUP BY ALL"""
+
+TICK_LATE_ARRIVALS_SQL = f"""WITH {DECODED_CTE},
+h AS (
+  SELECT source_system, event_time,
+    (epoch_us(enqueued_time) - epoch_us(event_time)) / 3600000000.0 AS hours FROM ticks),
+b AS (
+  SELECT source_system, hours,
+    CASE WHEN event_time IS NULL THEN 'no_event_time' WHEN hours < 0 THEN 'ahead'
+         WHEN hours < 1 THEN 'on_time' WHEN hours < 6 THEN 'late_1h_6h'
+         WHEN hours < 24 THEN 'late_6h_24h' WHEN hours < 72 THEN 'late_24h_72h'
+         ELSE 'late_over_72h' END AS lateness_bucket
+  FROM h),
+c AS (
+  SELECT source_system, lateness_bucket, count(*) AS message_count, max(hours) AS max_lateness_hours
+  FROM b GROUP BY ALL)
+SELECT source_system, lateness_bucket, message_count,
+  {pct_sql('message_count', 'sum(message_count) OVER (PARTITION BY source_system)')} AS share_pct,
+  max_lateness_hours
+FROM c"""

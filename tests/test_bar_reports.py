@@ -31,6 +31,7 @@ CASES = [
     (bars.dq_by_date_source, bars_sql.DQ_BY_DATE_SOURCE_SQL),
     (bars.anomaly_rate_by_ticker, bars_sql.ANOMALY_RATE_BY_TICKER_SQL),
     (bars.rolling_dq_trend, bars_sql.ROLLING_DQ_TREND_SQL),
+    (bars.bar_corrections, bars_sql.BAR_CORRECTIONS_SQL),
 ]
 
 

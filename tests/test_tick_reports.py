@@ -28,6 +28,7 @@ CASES = [
     (ticks.tick_duplicate_rate, ticks_sql.TICK_DUPLICATE_RATE_SQL),
     (ticks.tick_anomaly_rate_by_symbol, ticks_sql.TICK_ANOMALY_RATE_SQL),
     (ticks.tick_scorecard, ticks_sql.TICK_SCORECARD_SQL),
+    (ticks.tick_late_arrivals, ticks_sql.TICK_LATE_ARRIVALS_SQL),
 ]
 
 
