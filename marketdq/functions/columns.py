@@ -48,10 +48,12 @@ def is_nan_or_null(c: str | Column) -> Column:
 def strict_date(c: str | Column) -> Column:
     """A date when the text is exactly YYYY-MM-DD naming a real day, else NULL.
 
-    Nothing is trimmed; empty and other formats give NULL.
+    Nothing is trimmed; empty and other formats give NULL, and so does
+    year 0000, which names no day of the common era.
     """
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    readable = c.rlike(ISO_DATE_PATTERN) & ~c.startswith("0000")
+    return F.when(readable, F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def strict_instant(c: str | Column) -> Column:

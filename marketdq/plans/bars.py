@@ -140,15 +140,19 @@ def sla_status(minutes_col: str = "duration_minutes"):
     return F.when(F.col(minutes_col) <= SLA_MINUTES, F.lit("PASS")).otherwise(F.lit("FAIL"))
 
 
-def sla_compliance(spark: SparkSession, root: str) -> DataFrame:
-    """Per landing batch: first and last ingestion, whole minutes between, rows, PASS/FAIL."""
+def sla_compliance(spark: SparkSession, root: str, by: str = "batch_id") -> DataFrame:
+    """Per landing batch: first and last ingestion, whole minutes between, rows, PASS/FAIL.
+
+    Both ends are truncated to the minute first. `by` names the grouping
+    column: a landing run by default, or a finer unit such as a micro-batch.
+    """
     bars = landed_bars(spark, root)
-    out = bars.groupBy("batch_id").agg(
+    out = bars.groupBy(by).agg(
         F.min("ingestion_timestamp").alias("pipeline_start"),
         F.max("ingestion_timestamp").alias("pipeline_end"),
         F.count(F.lit(1)).alias("records_processed"))
     out = out.withColumns(_ingestion_spread(out)).withColumn("sla_status", sla_status())
-    return out.select("batch_id", "pipeline_start", "pipeline_end", "duration_minutes",
+    return out.select(by, "pipeline_start", "pipeline_end", "duration_minutes",
                       "records_processed", "sla_status")
 
 
@@ -222,13 +226,22 @@ def _source_metrics(spark: SparkSession, root: str) -> DataFrame:
             }))
 
 
-def overall_dq_score(spark: SparkSession, root: str) -> DataFrame:
-    """Equal-weight blend of completeness, validity, non-anomalous and non-duplicate shares."""
+# Weights of the blended score: completeness, validity, non-anomalous share, non-duplicate share.
+EQUAL_WEIGHTS = (1.0, 1.0, 1.0, 1.0)
+
+
+def overall_dq_score(spark: SparkSession, root: str,
+                     weights: tuple[float, float, float, float] = EQUAL_WEIGHTS) -> DataFrame:
+    """Weighted blend of completeness, validity, non-anomalous and non-duplicate shares.
+
+    A missing part (a source with no gold rows has no anomaly rate) drops
+    out together with its weight.
+    """
     m = _source_metrics(spark, root)
     parts = [F.col("completeness_pct"), F.col("validity_pct"),
              F.lit(100.0) - F.col("anomaly_rate_pct"), F.lit(100.0) - F.col("duplicate_rate_pct")]
-    total = sum(F.coalesce(p, F.lit(0.0)) for p in parts)
-    count = sum(p.isNotNull().cast("int") for p in parts)
+    total = sum(F.coalesce(p * F.lit(w), F.lit(0.0)) for p, w in zip(parts, weights))
+    count = sum(p.isNotNull().cast("double") * F.lit(w) for p, w in zip(parts, weights))
     m = m.withColumn("overall_dq_score", F.try_divide(total, count))
     return m.select("source_system",
                     *[F.round(c, 2).alias(c) for c in
