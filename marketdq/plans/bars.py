@@ -292,8 +292,10 @@ def anomaly_rate_by_ticker(spark: SparkSession, root: str,
     The cutoff keeps the time of day, so the boundary date itself counts
     only when `as_of` is at midnight.
     """
-    cutoff = F.lit(as_of) - F.make_interval(days=F.lit(days))
-    g = gold_bars(spark, root).where(F.col("trade_date").cast("timestamp") >= cutoff)
+    # Compared as zone-free UTC wall-clock times, whatever the session zone.
+    as_of_utc = as_of.astimezone(timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
+    cutoff = F.lit(as_of_utc).cast("timestamp_ntz") - F.make_interval(days=F.lit(days))
+    g = gold_bars(spark, root).where(F.col("trade_date").cast("timestamp_ntz") >= cutoff)
     return metrics.rate(g, ["ticker"], F.col("is_anomaly"), "total_records", "anomaly_count",
                         "anomaly_rate_pct")
 

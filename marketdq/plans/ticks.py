@@ -149,7 +149,8 @@ def tick_anomaly_rate_by_symbol(spark: SparkSession, root: str) -> DataFrame:
 def tick_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Counts and clean score per event date, symbol and source over gold ticks."""
     g = (gold_ticks(spark, root).where(F.col("event_time").isNotNull())
-         .withColumn("report_date", F.to_date("event_time")))
+         .withColumn("report_date",
+                     F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("event_time")))))
     return metrics.scorecard(g, ["report_date", "symbol", "source_system"])
 
 

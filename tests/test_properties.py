@@ -47,3 +47,18 @@ def test_strict_date(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strict_date("t").alias("d"))
     for r in df.collect():
         assert r.d == python_strict_date(r.t), (r.t, r.d)
+
+
+def test_reports_ignore_session_zone(spark):
+    from helpers import root, spark_rows
+    from marketdq.plans import bars, ticks
+
+    folder = root("sf0.01")
+    utc = [spark_rows(bars.anomaly_rate_by_ticker(spark, folder)), spark_rows(ticks.tick_scorecard(spark, folder))]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = [spark_rows(bars.anomaly_rate_by_ticker(spark, folder)),
+                 spark_rows(ticks.tick_scorecard(spark, folder))]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
