@@ -7,12 +7,19 @@ returns the table the job wrote, read back from storage.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketdq.operators.csv_parse import parse_bar_csv_lines
 from marketdq.plans import jobs
 from marketdq.plans.layers import landed_bars, ticker_reference
+from marketdq.plans.schemas import BRONZE_TICK_SCHEMA
+from marketdq.plans.ticks import messages
+from marketdq.plans.vendor_csv import csv_bars_as_landed, csv_lines
 from marketdq.session import work_folder
+from marketdq.streaming.bronze import bronze_ticks
 
 UPSERT_CUTOFF_BATCH = "run-20240301T0000"
 
@@ -67,10 +74,6 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_tick_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Gold ticks scored from a bronze tick table written in batch, read back."""
-    from marketdq.plans.schemas import BRONZE_TICK_SCHEMA
-    from marketdq.plans.ticks import messages
-    from marketdq.streaming.bronze import bronze_ticks
-
     folder = work_folder(spark, "gold-ticks")
     bronze_ticks(messages(spark, root), run_id=folder.rsplit("-", 1)[-1]).write.parquet(f"{folder}/bronze")
     jobs.run_gold_ticks(spark, spark.read.schema(BRONZE_TICK_SCHEMA).parquet(f"{folder}/bronze"),
@@ -79,12 +82,11 @@ def gold_tick_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_backfill_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Silver from landed bars with the bars of every vendor CSV drop merged in."""
-    from datetime import datetime, timezone
-
-    from marketdq.operators.csv_parse import parse_bar_csv_lines
-    from marketdq.plans.vendor_csv import csv_bars_as_landed, csv_lines
+    """Silver from landed bars with the bars of every vendor CSV drop merged in.
 
+    CSV rows go through the same enforcement, rules and quarantine as landed
+    bars, under one load batch; the newest version per key wins as always.
+    """
     tables = _tables(spark, "csv-backfill")
     ref = ticker_reference(spark, root)
     jobs.run_silver_refresh(spark, landed_bars(spark, root), ref, tables)
