@@ -18,7 +18,7 @@ def csv_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, BAR_CSV_LINES)
 
 
-def judge_csv_bars(parsed: DataFrame, reference: DataFrame) -> DataFrame:
+def apply_csv_rules(parsed: DataFrame, reference: DataFrame) -> DataFrame:
     """The six bar rules and the verdict applied to parsed CSV values."""
     return apply_rules(flag_known(parsed, reference, out_col=KNOWN_TICKER_RULE))
 
@@ -29,8 +29,8 @@ def file_quality(lines: DataFrame, reference: DataFrame) -> DataFrame:
     A file whose only line is its header still gets a row, with zero rows
     and a NULL score.
     """
-    judged = judge_csv_bars(parse_bar_csv_lines(lines), reference)
-    stats = judged.groupBy("file_name").agg(
+    checked = apply_csv_rules(parse_bar_csv_lines(lines), reference)
+    stats = checked.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_rows"),
         F.count_if(F.col("corrupt_record").isNotNull()).alias("corrupt_rows"),
         F.count_if(F.col(VERDICT).eqNullSafe(True)).alias("valid_rows"))
@@ -52,7 +52,7 @@ def csv_bars_as_landed(parsed: DataFrame, batch_id: str, loaded_at) -> DataFrame
 
     The record id is a hash of file name and line number, stable across
     reloads; the load time is the ingestion time and the load names the
-    batch. Malformed lines keep their parsed values; the rules judge them.
+    batch. Malformed lines keep their parsed values; the rules decide.
     """
     return parsed.select(
         F.xxhash64("file_name", "line_no").alias("record_id"), "ticker", "open_price",
