@@ -20,6 +20,7 @@ from marketdq.functions.rules import ALL_RULES
 from marketdq.operators import metrics
 from marketdq.operators.dedup import latest_per_key
 from marketdq.operators.enforce import PRICE_COLUMNS
+from marketdq.operators.sizing import materialize
 from marketdq.operators.validate import quarantine_records, validate_bars
 from marketdq.plans.layers import (
     GOLD_COLUMNS,
@@ -93,22 +94,37 @@ def read_quarantine(spark: SparkSession, tables: QualityTables) -> DataFrame:
     return spark.read.parquet(tables.quarantine).select(*QUARANTINE_COLUMNS)
 
 
-def merge_into_silver(spark: SparkSession, tables: QualityTables, validated: DataFrame) -> int:
+def merge_into_silver(spark: SparkSession, tables: QualityTables, validated: DataFrame,
+                      broadcast_keys: int = 2_000_000) -> int:
     """Write a new silver version: per key, the newest of the stored and new TRUE rows.
 
     New keys are inserted and unmatched silver rows stay as they are.
-    Merging the same rows again gives the same table.
+    Merging the same rows again gives the same table. When the batch's keys
+    are few enough to broadcast, stored rows of other keys pass through
+    without a shuffle and only the matching ones are compared; a larger
+    batch, such as a first load, compares everything in one window.
     """
-    incoming = silver_from_validated(validated)
+    incoming = materialize(silver_from_validated(validated))
     current = read_silver(spark, tables)
-    merged = incoming if current is None else latest_per_key(
-        current.unionByName(incoming), SILVER_KEY, SILVER_ORDER)
+    if current is None:
+        merged = incoming
+    else:
+        keys = incoming.select(*SILVER_KEY)
+        if keys.count() <= broadcast_keys:
+            keys = F.broadcast(keys)
+            untouched = current.join(keys, SILVER_KEY, "left_anti")
+            touched = current.join(keys, SILVER_KEY, "left_semi")
+            merged = untouched.unionByName(
+                latest_per_key(touched.unionByName(incoming), SILVER_KEY, SILVER_ORDER))
+        else:
+            merged = latest_per_key(current.unionByName(incoming), SILVER_KEY, SILVER_ORDER)
     return write_version(merged.select(*SILVER_COLUMNS), tables.silver)
 
 
 def silver_step(spark: SparkSession, landed: DataFrame, reference: DataFrame,
                 tables: QualityTables, at: datetime | None = None,
-                partition_values: dict | None = None) -> dict:
+                partition_values: dict | None = None,
+                broadcast_keys: int = 2_000_000) -> dict:
     """Enforce, validate, record metrics, quarantine and merge one set of landed batches.
 
     The validated rows are persisted once and feed every output. Quarantine
@@ -139,7 +155,7 @@ def silver_step(spark: SparkSession, landed: DataFrame, reference: DataFrame,
             q = quarantine_records(validated, ALL_RULES, quarantined_at=_clock(at))
             overwrite_partitions(q.select(*QUARANTINE_COLUMNS).withColumns(extra),
                                  tables.quarantine, parts)
-        version = merge_into_silver(spark, tables, validated)
+        version = merge_into_silver(spark, tables, validated, broadcast_keys)
         scores.unpersist()
         validated.unpersist()
         return {"batches": summary["batches"], "quarantined": summary["bad"] or 0,

@@ -88,3 +88,13 @@ def test_gold_and_daily_run(spark):
     result = jobs.run_daily_quality(spark, bars, ref, tables, AT)
     assert not result["rebuilt"]
     assert os.path.getmtime(os.path.join(tables.scorecard, "_SUCCESS")) == stamp
+
+
+def test_merge_without_broadcast_gives_same_silver(spark):
+    folder = root("sf0.01")
+    tables = fresh_tables()
+    bars, ref = landed_bars(spark, folder), ticker_reference(spark, folder)
+    jobs.run_silver_refresh(spark, bars.where(F.col("batch_id") < runs.UPSERT_CUTOFF_BATCH), ref, tables, AT)
+    jobs.silver_step(spark, bars.where(F.col("batch_id") >= runs.UPSERT_CUTOFF_BATCH), ref, tables, AT,
+                     broadcast_keys=0)
+    assert_same(jobs.read_silver(spark, tables), duck(folder), bars_sql.SILVER_BARS_SQL)
