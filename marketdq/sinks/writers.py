@@ -24,7 +24,9 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   fmt: str = "parquet") -> None:
-    """Replace the whole table at `path` with `df`."""
+    """Replace the whole table at `path` with `df`, rebalanced on any partition columns."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
