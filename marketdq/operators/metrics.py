@@ -146,3 +146,21 @@ def threshold_alerts(metrics: DataFrame, by: list[str],
         for m, (side, t) in rules.items()])).alias("_a"))
     return (stacked.select(*by, "_a.*").where(F.col("_breach").eqNullSafe(True))
             .drop("_breach"))
+
+
+def ingestion_spread(df: DataFrame, by: list[str], ts_col: str = "ingestion_timestamp",
+                     sla_minutes: int = 5) -> DataFrame:
+    """First and last ingestion time per group, whole minutes between them, rows and SLA status.
+
+    Both ends are truncated to the minute before subtracting, so 10:00:59 to
+    10:06:00 is 6 minutes and 10:00:00 to 10:05:59 is 5. PASS when the
+    spread is at most `sla_minutes`.
+    """
+    out = df.groupBy(*by).agg(F.min(ts_col).alias("pipeline_start"),
+                              F.max(ts_col).alias("pipeline_end"),
+                              F.count(F.lit(1)).alias("records_processed"))
+    minutes = ((F.unix_seconds(F.date_trunc("minute", F.col("pipeline_end")))
+                - F.unix_seconds(F.date_trunc("minute", F.col("pipeline_start")))) / 60).cast("long")
+    return (out.withColumn("duration_minutes", minutes)
+            .withColumn("sla_status", F.when(F.col("duration_minutes") <= sla_minutes, F.lit("PASS"))
+                        .otherwise(F.lit("FAIL"))))

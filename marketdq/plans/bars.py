@@ -143,15 +143,10 @@ def sla_status(minutes_col: str = "duration_minutes"):
 def sla_compliance(spark: SparkSession, root: str, by: str = "batch_id") -> DataFrame:
     """Per landing batch: first and last ingestion, whole minutes between, rows, PASS/FAIL.
 
-    Both ends are truncated to the minute first. `by` names the grouping
-    column: a landing run by default, or a finer unit such as a micro-batch.
+    `by` names the grouping column: a landing run by default, or a finer
+    unit such as a micro-batch.
     """
-    bars = landed_bars(spark, root)
-    out = bars.groupBy(by).agg(
-        F.min("ingestion_timestamp").alias("pipeline_start"),
-        F.max("ingestion_timestamp").alias("pipeline_end"),
-        F.count(F.lit(1)).alias("records_processed"))
-    out = out.withColumns(_ingestion_spread(out)).withColumn("sla_status", sla_status())
+    out = metrics.ingestion_spread(landed_bars(spark, root), [by], sla_minutes=SLA_MINUTES)
     return out.select(by, "pipeline_start", "pipeline_end", "duration_minutes",
                       "records_processed", "sla_status")
 

@@ -123,3 +123,23 @@ def test_reference_table_lookup_keeps_row_count(spark):
     got = [(r.ticker, r.is_known_ticker) for r in flag_known(bars, ref).collect()]
     assert sorted(got, key=str) == sorted([("AAPL", True), ("aapl", False), (" AAPL", False),
                                            (None, None), ("ZZZ", False)], key=str)
+
+
+def test_sla_minutes_count_minute_boundaries(spark):
+    rows = [("a", datetime(2024, 1, 2, 10, 0, 59)), ("a", datetime(2024, 1, 2, 10, 6, 0)),
+            ("b", datetime(2024, 1, 2, 10, 0, 0)), ("b", datetime(2024, 1, 2, 10, 5, 59)),
+            ("c", datetime(2024, 1, 2, 10, 3, 3))]
+    df = spark.createDataFrame(rows, "batch_id string, ingestion_timestamp timestamp")
+    got = {r.batch_id: (r.duration_minutes, r.sla_status, r.records_processed)
+           for r in metrics.ingestion_spread(df, ["batch_id"]).collect()}
+    assert got == {"a": (6, "FAIL", 2), "b": (5, "PASS", 2), "c": (0, "PASS", 1)}
+
+
+def test_metric_equal_to_threshold_is_no_breach(spark):
+    df = spark.createDataFrame([("s1", 85.0, 5.0, 10.0), ("s2", 84.99, 5.01, None), ("s3", None, None, 10.01)],
+                               "source_system string, dq_score double, anomaly_rate_pct double, "
+                               "quarantine_rate_pct double")
+    rules = {"dq_score": ("below", 85.0), "anomaly_rate_pct": ("above", 5.0),
+             "quarantine_rate_pct": ("above", 10.0)}
+    got = {(r.source_system, r.metric) for r in metrics.threshold_alerts(df, ["source_system"], rules).collect()}
+    assert got == {("s2", "dq_score"), ("s2", "anomaly_rate_pct"), ("s3", "quarantine_rate_pct")}
