@@ -11,6 +11,7 @@ from marketdq.operators.csv_parse import parse_bar_csv_lines
 from marketdq.operators.lookup import flag_known
 from marketdq.operators.validate import VERDICT, apply_rules
 from marketdq.plans.layers import ticker_reference
+from marketdq.sources.csv_drops import read_csv_lines
 from marketdq.sources.tables import BAR_CSV_LINES, read_table
 
 
@@ -59,3 +60,8 @@ def csv_bars_as_landed(parsed: DataFrame, batch_id: str, loaded_at) -> DataFrame
         "close_price", "high_price", "low_price", "volume",
         F.date_format("trade_date", "yyyy-MM-dd").alias("trade_date"), "source_system",
         loaded_at.alias("ingestion_timestamp"), F.lit(batch_id).alias("batch_id"))
+
+
+def read_bar_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars parsed from every CSV file under `folder`, named relative to it, in batch."""
+    return parse_bar_csv_lines(read_csv_lines(spark, folder))

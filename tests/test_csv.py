@@ -116,3 +116,21 @@ def test_file_stream_adds_no_line_twice(spark):
     drop("c.csv", header + "D,1,2,3,1,10,2024-01-05,src\n")
     start_csv_ingest(spark, landing, out, ck, max_files_per_trigger=1, available_now=True).awaitTermination()
     assert sorted(r.ticker for r in spark.read.parquet(out).collect()) == ["A", "B", "C", "D"]
+
+
+def test_folder_read_round_trips_the_lines_table(spark):
+    from marketdq.plans.vendor_csv import read_bar_csv
+
+    lines = read_table(spark, root("odd"), "bar_csv_lines")
+    folder = tempfile.mkdtemp(prefix="marketdq-drops-")
+    by_file = {}
+    for r in lines.orderBy("file_name", "line_no").collect():
+        by_file.setdefault(r.file_name, []).append(r.line)
+    for name, file_lines in by_file.items():
+        path = os.path.join(folder, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(file_lines))
+    got = sorted(tuple(r) for r in read_bar_csv(spark, folder).collect())
+    want = sorted(tuple(r) for r in parse_bar_csv_lines(lines).collect())
+    assert got == want
