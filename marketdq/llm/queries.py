@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketdq.llm import byte_pairs, quality, shards, url_rules
+from marketdq.llm import byte_pairs, neighbours, quality, shards, url_rules
 from marketdq.llm.sources import corpus_table
 
 
@@ -27,3 +27,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token count of each document, with digests that prove the ids and their exact decoding."""
     return byte_pairs.round_trip_digests(corpus_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = corpus_table(spark, root, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
