@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketdq.llm import byte_pairs, neighbours, quality, shards, url_rules
+from marketdq.llm import byte_pairs, contamination, near_copies, neighbours, quality, shards, url_rules
 from marketdq.llm.sources import corpus_table
 
 
@@ -33,3 +33,13 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     vectors = corpus_table(spark, root, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold benchmark items, so they can be kept out of training."""
+    return contamination.find_leaks(corpus_table(spark, root, "documents"), corpus_table(spark, root, "benchmark"))
+
+
+def near_copies_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's group of near copies by four-word shingles, and the one to keep of each group."""
+    return near_copies.near_copy_groups(corpus_table(spark, root, "documents"), size=4)

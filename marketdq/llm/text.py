@@ -104,7 +104,7 @@ def shingles(hashes: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarr
         whole[:n - size + 1] = owner[:n - size + 1] == owner[size - 1:]
     out = np.zeros(n, np.uint64)
     weights = BYTE_CODES[:size] | np.uint64(1)
-    for k in range(size):
+    for k in range(min(size, n)):
         out[:n - k] = out[:n - k] * weights[k] + (hashes[k:] ^ (hashes[k:] >> np.uint64(29)))
     first = np.ones(n, bool)
     first[1:] = owner[1:] != owner[:-1]
