@@ -36,5 +36,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         seen = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")),
                          F.max(F.struct("u", "v"))).first()
         if seen == state:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            roots = edges.select("v", "v").distinct()
+            return edges.unionAll(roots).toDF("node", "component")
         state = seen

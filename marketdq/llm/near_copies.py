@@ -20,7 +20,7 @@ from marketdq.llm.components import connected_components
 from marketdq.llm.text import mix, shingle_sets
 from marketdq.operators.sizing import join_small, materialize
 
-TREES, DEPTH = 12, 4
+TREES, DEPTH = 10, 4
 NODE_ROWS = 128
 # A pair at the threshold shares fewer than half of its minwise shingles about once in a million.
 LEAST_AGREEMENT = 0.5
@@ -85,22 +85,23 @@ def branch(members: DataFrame) -> DataFrame:
     until it has at most NODE_ROWS documents. What is larger at the last level is cut into parts and all pairs of
     parts are compared, so no pair of a node is left out. Nodes within one group have nothing to add.
     """
-    path = lambda level: F.xxhash64("tree", F.slice("minwise", F.col("tree") * DEPTH + 1, level))
-    pending = members.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
-    nodes = []
-    for level in range(1, DEPTH + 1):
-        placed = pending.withColumn("node", path(level))
-        sizes = (placed.groupBy("node").agg(F.count("*").alias("n"), F.min("component").alias("x"),
-                                            F.max("component").alias("y"))
+    path = F.array(*[F.xxhash64("tree", F.slice("minwise", F.col("tree") * DEPTH + 1, level))
+                     for level in range(1, DEPTH + 1)])
+    pending = (members.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
+               .select("digest", "component", path.alias("path")))
+    placed = None
+    for level in range(DEPTH):
+        pending = pending.withColumn("node", F.col("path")[level])
+        sizes = (pending.groupBy("node").agg(F.count("*").alias("n"), F.min("component").alias("x"),
+                                             F.max("component").alias("y"))
                  .where("x <> y").select("node", F.ceil(F.col("n") / NODE_ROWS).cast("int").alias("parts")))
-        placed = materialize(placed.join(sizes, "node"))
-        nodes.append(placed if level == DEPTH else placed.where("parts = 1"))
-        pending = placed.where("parts > 1").drop("node", "parts")
-        if level == DEPTH or pending.isEmpty():
+        found = materialize(pending.join(sizes, "node"))
+        done = (found if level == DEPTH - 1 else found.where("parts = 1")).drop("path")
+        placed = done if placed is None else placed.unionByName(done)
+        pending = found.where("parts > 1").drop("node", "parts")
+        if level == DEPTH - 1 or pending.isEmpty():
             break
-    placed = nodes[0]
-    for more in nodes[1:]:
-        placed = placed.unionByName(more)
+    placed = placed.join(members.select("digest", "minwise"), "digest")
     part = F.pmod(F.xxhash64("digest"), F.col("parts")).cast("int")
     blocks = (placed.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .select("node", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),

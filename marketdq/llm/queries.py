@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketdq.llm import byte_pairs, contamination, near_copies, neighbours, quality, shards, url_rules
+from marketdq.llm import (byte_pairs, contamination, language_model, lines, near_copies, neighbours, quality,
+                          shards, url_rules)
 from marketdq.llm.sources import corpus_table
 
 
@@ -43,3 +44,14 @@ def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
 def near_copies_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document's group of near copies by four-word shingles, and the one to keep of each group."""
     return near_copies.near_copy_groups(corpus_table(spark, root, "documents"), size=4)
+
+
+def document_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document's wording is under a model of the corpus; odd texts stand out."""
+    return language_model.text_probabilities(corpus_table(spark, root, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's text without lines that also stand elsewhere, with the number removed."""
+    kept = lines.without_repeated_lines(corpus_table(spark, root, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_removed", "text")
