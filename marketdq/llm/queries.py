@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketdq.llm import (byte_pairs, contamination, language_model, lines, near_copies, neighbours, quality,
-                          shards, url_rules)
+from marketdq.llm import (byte_pairs, contamination, language_model, lines, near_copies, neighbours, passages,
+                          quality, shards, url_rules)
 from marketdq.llm.sources import corpus_table
 
 
@@ -55,3 +55,8 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
     """Each document's text without lines that also stand elsewhere, with the number removed."""
     kept = lines.without_repeated_lines(corpus_table(spark, root, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without byte strings of 400 bytes that occur more than once."""
+    return passages.passage_digests(corpus_table(spark, root, "documents"))
