@@ -36,7 +36,3 @@ RULE_LABELS = {
 
 # Names of all six rules behind the record verdict, in verdict order.
 ALL_RULES = (KNOWN_TICKER_RULE, *RULE_LABELS)
-
-# Tickers accepted by the fixed-list form of the known-ticker rule, used when
-# no reference table is at hand.
-DEFAULT_ALLOWED_TICKERS = ("AAPL", "MSFT", "GOOGL", "AMZN", "TSLA", "META", "NVDA", "AMD")

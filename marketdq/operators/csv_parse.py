@@ -11,12 +11,18 @@ from marketdq.functions import strict_date
 
 BAR_CSV_FIELDS = ("ticker", "open_price", "close_price", "high_price", "low_price",
                   "volume", "trade_date", "source_system")
-# A comma outside double quotes: an even number of quotes follows it.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma between fields while a line is split.
+_MARK = "\x01"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _INTEGER = r"^[+-]?[0-9]+$"
 
 
+def split_fields(line: Column | str) -> Column:
+    """Fields between commas outside double quotes: those in every second piece between quotes."""
+    pieces = F.transform(F.split(line, '"'), lambda piece, i: F.when(i % 2 == 0, F.translate(piece, ",", _MARK)).otherwise(piece))
+    return F.split(F.array_join(pieces, '"'), _MARK)
+
+
 def parse_bar_csv_lines(lines: DataFrame, file_col: str = "file_name", line_no_col: str = "line_no",
                         line_col: str = "line") -> DataFrame:
     """One bar per data line of each CSV file, with the malformed text kept.
@@ -31,7 +37,7 @@ def parse_bar_csv_lines(lines: DataFrame, file_col: str = "file_name", line_no_c
     text = F.regexp_replace(F.col(line_col), "\r$", "")
     df = (lines.withColumn("_line", text)
           .where((F.col(line_no_col) != 1) & (F.col("_line") != ""))
-          .withColumn("_parts", F.split(F.col("_line"), _SPLIT)))
+          .withColumn("_parts", split_fields(F.col("_line"))))
     raw = {}
     for i, name in enumerate(BAR_CSV_FIELDS):
         f = F.get(F.col("_parts"), i)

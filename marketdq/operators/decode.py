@@ -31,6 +31,7 @@ _JSON_OPTIONS = {
     "columnNameOfCorruptRecord": "corrupt_record",
     # Only real JSON numbers are numbers: NaN and Infinity tokens are not.
     "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
 }
 
 
@@ -56,7 +57,8 @@ def decode_ticks(messages: DataFrame, body_col: str = "body") -> DataFrame:
     # here. Only suspect rows pay for the second look that tells a broken
     # document from an object with a badly typed field.
     ends_object = F.endswith(F.trim(F.col("_text"), F.lit(" \t\r\n")), F.lit("}"))
-    suspect = parse_failed | time_bad | ~ends_object
+    more_follows = F.col("_text").rlike(r"\}\s*[^\s\]}]")
+    suspect = parse_failed | time_bad | ~ends_object | more_follows
     not_object = F.when(suspect, ~_is_one_object(F.col("_text")))
     failure = (F.when(F.col(body_col).isNull(), F.lit(MISSING_BODY))
                .when(F.length(F.col(body_col)) == 0, F.lit(EMPTY_BODY))
@@ -81,5 +83,12 @@ def decode_ticks(messages: DataFrame, body_col: str = "body") -> DataFrame:
 
 
 def _is_one_object(text: Column) -> Column:
-    """The text is a complete JSON object with nothing after it."""
-    return F.json_object_keys(text).isNotNull() & text.rlike(r"^\s*\{[\s\S]*\}\s*$")
+    """The text is a complete JSON object with nothing after it.
+
+    As the first element of an array that ends with a mark, it leaves the mark second only if it is
+    exactly one value.
+    """
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(',"#end#"]')), "array<string>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    one = (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == "#end#")
+    return F.coalesce(one, F.lit(False)) & F.startswith(F.ltrim(text, F.lit(" \t\r\n")), F.lit("{"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketdq.functions.rules import DEFAULT_ALLOWED_TICKERS
 from marketdq.operators.sizing import join_small
 
 
@@ -32,12 +31,11 @@ def flag_known(df: DataFrame, ref: DataFrame, key: str = "ticker",
             .drop(marker))
 
 
-def flag_allowed(df: DataFrame, allowed: tuple[str, ...] | list[str] | None = None,
+def flag_allowed(df: DataFrame, allowed: tuple[str, ...] | list[str],
                  key: str = "ticker", out_col: str = "is_valid_ticker") -> DataFrame:
     """Add `out_col`: exact, case-sensitive membership of `key` in a fixed list.
 
     NULL when the key is NULL. For lists of more than a few hundred values,
     keep them in a table and use `flag_known`.
     """
-    values = list(allowed if allowed is not None else DEFAULT_ALLOWED_TICKERS)
-    return df.withColumn(out_col, F.col(key).isin(values))
+    return df.withColumn(out_col, F.col(key).isin(list(allowed)))

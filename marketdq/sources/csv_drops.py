@@ -10,7 +10,9 @@ def _lines(files: DataFrame, root: str) -> DataFrame:
     # Each file is one row of text; its lines are numbered from 1. A file is
     # one vendor drop of a few hundred lines, so one task holds it easily.
     base = root.rstrip("/").split(":", 1)[-1].lstrip("/")
-    name = F.substring_index(F.col("_metadata.file_path"), base + "/", -1)
+    # The path comes as a URL, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    name = F.substring_index(path, base + "/", -1)
     return (files.select(name.alias("file_name"),
                          F.posexplode(F.split(F.col("value"), "\n")).alias("_i", "line"))
             .select("file_name", (F.col("_i") + 1).alias("line_no"), "line"))

@@ -16,7 +16,6 @@ CASES = [
     (bars.bar_duplicate_rate, bars_sql.DUPLICATE_RATE_SQL),
     (bars.rule_outcomes_by_source, bars_sql.RULE_OUTCOMES_SQL),
     (bars.rule_violations, bars_sql.RULE_VIOLATIONS_SQL),
-    (bars.completeness_report, bars_sql.COMPLETENESS_REPORT_SQL),
     (bars.sla_compliance, bars_sql.SLA_COMPLIANCE_SQL),
     (bars.batch_health, bars_sql.BATCH_HEALTH_SQL),
     (bars.quarantine_rate_by_source, bars_sql.QUARANTINE_RATE_SQL),
@@ -40,3 +39,11 @@ CASES = [
 def test_matches_duckdb(spark, scale, query, sql):
     folder = root(scale)
     assert_same(query(spark, folder), duck(folder), sql)
+
+
+def test_completeness_equals_a_count_of_rows(spark):
+    rows = bars.validated(spark, root("sf0.001")).collect()
+    report = bars.completeness_report(spark, root("sf0.001")).first().asDict()
+    for name in ("ticker", "close_price", "open_price", "volume", "trade_date"):
+        assert report[f"null_{name}"] == sum(r[name] is None for r in rows), name
+    assert report["total_records"] == len(rows)

@@ -12,92 +12,96 @@ from marketdq.operators.dedup import latest_per_key
 from marketdq.operators.lookup import flag_allowed, flag_known
 from marketdq.operators.validate import apply_rules, quarantine_records, valid_records
 from marketdq.plans.layers import gold_from_silver
+from marketdq.sources.hub import hub_messages
 
 BAR = ("ticker string, open_price double, close_price double, high_price double, "
        "low_price double, volume bigint, trade_date date, source_system string")
 D = datetime(2024, 1, 15).date()
-# Made-up bars: three clean rows and one of each rule failure, plus a close spike.
-EIGHT = [
-    ("AAPL", 185.0, 186.0, 187.0, 184.0, 1000, D, "feed"),
-    ("MSFT", 370.0, 372.0, 373.0, 369.0, 1000, D, "feed"),
-    ("NVDA", 480.0, 485.0, 486.0, 479.0, 1000, D, "feed"),
-    ("TSLA", -50.0, 240.0, 245.0, 235.0, 1000, D, "feed"),
-    (None, 100.0, 101.0, 102.0, 99.0, 1000, D, "feed"),
-    ("AMD", 160.0, 162.0, 160.0, 166.0, 1000, D, "feed"),
-    ("META", 350.0, 352.0, 353.0, 349.0, 0, D, "feed"),
-    ("TSLA", 245.0, 1250.0, 1260.0, 240.0, 1000, datetime(2024, 1, 16).date(), "feed"),
+ALLOWED = ["ONE", "TWO"]
+
+
+def bar(**changed):
+    """A bar that passes every rule, but for the given fields."""
+    return tuple(({"ticker": "ONE", "open_price": 2.0, "close_price": 3.0, "high_price": 4.0, "low_price": 1.0,
+                   "volume": 5, "trade_date": D, "source_system": "feed"} | changed).values())
+
+
+# Each rule just below, at and just above its limit, and without a value.
+CASES = [
+    ("rule_price_positive", {"open_price": -0.01}, False), ("rule_price_positive", {"close_price": 0.0}, False),
+    ("rule_price_positive", {"open_price": 0.01}, True), ("rule_price_positive", {"close_price": None}, None),
+    ("rule_volume_positive", {"volume": -1}, False), ("rule_volume_positive", {"volume": 0}, False),
+    ("rule_volume_positive", {"volume": 1}, True), ("rule_volume_positive", {"volume": None}, None),
+    ("rule_high_gte_low", {"high_price": 0.99}, False), ("rule_high_gte_low", {"high_price": 1.0}, True),
+    ("rule_high_gte_low", {"low_price": None}, None), ("rule_no_null_ticker", {"ticker": None}, False),
+    ("rule_no_null_date", {"trade_date": None}, False), ("is_valid_ticker", {"ticker": "one"}, False),
+    ("is_valid_ticker", {"ticker": "TWO"}, True), ("is_valid_ticker", {"ticker": None}, None),
 ]
 
 
 @pytest.fixture()
-def eight(spark):
-    return apply_rules(flag_allowed(spark.createDataFrame(EIGHT, BAR)))
+def judged(spark):
+    rows = spark.createDataFrame([bar(**changed) for _, changed, _ in CASES], BAR)
+    return apply_rules(flag_allowed(rows, ALLOWED))
 
 
-def test_each_rule_and_verdict(eight):
-    rows = eight.collect()
-    by_case = {(r.ticker, r.open_price): r for r in rows}
-    assert by_case[("TSLA", -50.0)].rule_price_positive is False
-    assert by_case[(None, 100.0)].rule_no_null_ticker is False
-    assert by_case[(None, 100.0)].is_valid_ticker is None
-    assert by_case[("AMD", 160.0)].rule_high_gte_low is False
-    assert by_case[("META", 350.0)].rule_volume_positive is False
-    assert by_case[("AAPL", 185.0)].is_valid_record is True
-    assert sum(r.is_valid_record is True for r in rows) == 4
+def test_each_rule_at_its_limit(judged):
+    for (rule, changed, want), row in zip(CASES, judged.collect()):
+        assert row[rule] is want, changed
+        assert row.is_valid_record is (False if changed == {"ticker": None} else want), changed
 
 
-def test_scores_profile_and_reports(spark, eight):
-    assert metrics.dq_score(eight).first().dq_score == 50.0
+def test_scores_profile_and_reports(judged):
+    assert metrics.dq_score(judged).first().dq_score == 25.0
     prof = {r.column_name: r.null_count for r in metrics.null_profile(
-        eight, [], ["ticker", "open_price", "volume"], ["open_price"]).collect()}
-    assert prof == {"ticker": 1, "open_price": 0, "volume": 0}
-    violations = {r.rule_name: r.violation_count for r in metrics.rule_violations(eight).collect()}
-    assert violations == {"Price Not Positive": 1, "Volume Not Positive": 1, "High < Low Price": 1,
-                          "Null Ticker": 1, "Null Trade Date": 0}
-    assert valid_records(eight).count() + quarantine_records(eight, ALL_RULES).count() == 8
+        judged, [], ["ticker", "open_price", "volume"], ["open_price"]).collect()}
+    assert prof == {"ticker": 2, "open_price": 0, "volume": 1}
+    violations = {r.rule_name: r.violation_count for r in metrics.rule_violations(judged).collect()}
+    assert violations == {"Price Not Positive": 2, "Volume Not Positive": 2, "High < Low Price": 1,
+                          "Null Ticker": 2, "Null Trade Date": 1}
+    assert valid_records(judged).count() == 4 and quarantine_records(judged, ALL_RULES).count() == 12
 
 
 def test_empty_input(spark):
-    empty = apply_rules(flag_allowed(spark.createDataFrame([], BAR)))
+    empty = apply_rules(flag_allowed(spark.createDataFrame([], BAR), ALLOWED))
     assert metrics.dq_score(empty).first().dq_score == 0.0
     assert {r.violation_count for r in metrics.rule_violations(empty).collect()} == {0}
     assert metrics.rule_violations(empty).count() == 5
 
 
 def test_unknown_verdict_is_quarantined_not_violation(spark):
-    rows = [("AAPL", None, 186.0, 187.0, 184.0, 1000, D, "feed"),
-            ("AAPL", None, 186.0, 187.0, 184.0, 0, D, "feed")]
-    v = apply_rules(flag_allowed(spark.createDataFrame(rows, BAR))).collect()
+    rows = [bar(open_price=None), bar(open_price=None, volume=0)]
+    v = apply_rules(flag_allowed(spark.createDataFrame(rows, BAR), ALLOWED)).collect()
     assert v[0].is_valid_record is None and v[1].is_valid_record is False
-    df = apply_rules(flag_allowed(spark.createDataFrame(rows[:1], BAR)))
+    df = apply_rules(flag_allowed(spark.createDataFrame(rows[:1], BAR), ALLOWED))
     q = quarantine_records(df, ALL_RULES).collect()
     assert len(q) == 1 and q[0].failed_rules == []
     assert metrics.rule_violations(df).where("violation_count > 0").count() == 0
 
 
 def test_newest_version_wins_and_ties_go_to_larger_id(spark):
-    rows = [("AAPL", D, 185.2, datetime(2024, 1, 16, 10, 0), 1),
-            ("AAPL", D, 185.5, datetime(2024, 1, 16, 10, 5), 2),
-            ("MSFT", D, 370.0, datetime(2024, 1, 16, 10, 0), 7),
-            ("MSFT", D, 371.0, datetime(2024, 1, 16, 10, 0), 9),
+    rows = [("ONE", D, 7.0, datetime(2024, 1, 16, 10, 0), 1),
+            ("ONE", D, 6.0, datetime(2024, 1, 16, 11, 0), 2),
+            ("TWO", D, 20.0, datetime(2024, 1, 16, 10, 0), 7),
+            ("TWO", D, 19.0, datetime(2024, 1, 16, 10, 0), 9),
             (None, None, 1.0, datetime(2024, 1, 16, 10, 0), 3),
             (None, None, 2.0, datetime(2024, 1, 16, 9, 0), 4)]
     df = spark.createDataFrame(rows, "ticker string, trade_date date, close_price double, "
                                      "ingestion_timestamp timestamp, record_id long")
     kept = {(r.ticker, r.close_price) for r in latest_per_key(
         df, ["ticker", "trade_date"], ["ingestion_timestamp", "record_id"]).collect()}
-    assert kept == {("AAPL", 185.5), ("MSFT", 371.0), (None, 1.0)}
+    assert kept == {("ONE", 6.0), ("TWO", 19.0), (None, 1.0)}
 
 
 def test_spike_in_long_history_is_flagged(spark):
     days = [datetime(2024, 1, d).date() for d in range(1, 21)]
-    rows = [("TSLA", 245.0, 250.0 + (i % 3), 260.0, 240.0, 1000 + i, d, "feed") for i, d in enumerate(days)]
-    rows[-1] = ("TSLA", 245.0, 1250.0, 1260.0, 240.0, 1019, days[-1], "feed")
-    rows.append(("AAPL", 185.0, 186.0, 187.0, 184.0, 1000, days[0], "feed"))
+    rows = [bar(close_price=3.0 + i % 3, volume=50 + i, trade_date=d) for i, d in enumerate(days)]
+    rows[-1] = bar(close_price=90.0, volume=69, trade_date=days[-1])
+    rows.append(bar(ticker="TWO", trade_date=days[0]))
     gold = {(r.ticker, r.trade_date): r for r in gold_from_silver(spark.createDataFrame(rows, BAR)).collect()}
-    assert gold[("TSLA", days[-1])].is_price_anomaly is True
-    assert gold[("TSLA", days[0])].is_anomaly is False
-    assert gold[("AAPL", days[0])].z_close is None and gold[("AAPL", days[0])].is_anomaly is False
+    assert gold[("ONE", days[-1])].is_price_anomaly is True
+    assert gold[("ONE", days[0])].is_anomaly is False
+    assert gold[("TWO", days[0])].z_close is None and gold[("TWO", days[0])].is_anomaly is False
 
 
 def test_nine_ones_and_a_thousand(spark):
@@ -143,3 +147,9 @@ def test_metric_equal_to_threshold_is_no_breach(spark):
              "quarantine_rate_pct": ("above", 10.0)}
     got = {(r.source_system, r.metric) for r in metrics.threshold_alerts(df, ["source_system"], rules).collect()}
     assert got == {("s2", "dq_score"), ("s2", "anomaly_rate_pct"), ("s3", "quarantine_rate_pct")}
+
+
+def test_offsets_that_repeat_across_partitions(spark):
+    records = spark.createDataFrame([(p, o, None, None, None) for p in (0, 1) for o in (5, 6)],
+                                    "partition int, offset long, key binary, timestamp timestamp, value binary")
+    assert hub_messages(records).select("seq_no").distinct().count() == 4

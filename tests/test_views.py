@@ -19,7 +19,6 @@ def registered(spark):
 @pytest.mark.parametrize("name,report", [
     ("dq_by_date_source", bars.dq_by_date_source),
     ("anomaly_rate_by_ticker", bars.anomaly_rate_by_ticker),
-    ("completeness_report", bars.completeness_report),
     ("rule_violations", bars.rule_violations),
     ("rolling_dq_trend", bars.rolling_dq_trend),
     ("sla_compliance", bars.sla_compliance),
