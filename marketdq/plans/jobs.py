@@ -2,8 +2,9 @@
 
 Jobs take their input frames and output folders as arguments. Each writes
 its tables so that a retry or replay leaves them as a single clean run
-would: quarantine and metrics partitions are replaced per batch, silver is
-written as a new complete version, gold is replaced whole.
+would: quarantine and metrics are replaced per batch, and silver, gold and
+the scorecard are written as new complete versions. A batch counts as done
+only once its score is recorded, which is the last write of its run.
 """
 
 from __future__ import annotations
@@ -18,9 +19,8 @@ from pyspark.sql import functions as F
 from marketdq.functions import pct
 from marketdq.functions.rules import ALL_RULES
 from marketdq.operators import metrics
-from marketdq.operators.dedup import latest_per_key
 from marketdq.operators.enforce import PRICE_COLUMNS
-from marketdq.operators.sizing import materialize
+from marketdq.operators.sizing import join_small, materialize
 from marketdq.operators.validate import quarantine_records, validate_bars
 from marketdq.plans.layers import (
     GOLD_COLUMNS,
@@ -32,13 +32,14 @@ from marketdq.plans.layers import (
     scorecard_from_gold,
     silver_from_validated,
 )
-from marketdq.plans.schemas import SILVER_SCHEMA
+from marketdq.plans.schemas import QUARANTINE_SCHEMA, SILVER_SCHEMA
 from marketdq.plans.ticks import score_tick_prices
 from marketdq.sinks.storage import exists
 from marketdq.sinks.versioned import (
     current_version,
     read_current,
     replace_keyed_rows,
+    version_path,
     write_version,
 )
 from marketdq.sinks.writers import overwrite_partitions, replace_table
@@ -91,34 +92,57 @@ def read_silver(spark: SparkSession, tables: QualityTables) -> DataFrame | None:
 
 
 def read_quarantine(spark: SparkSession, tables: QualityTables) -> DataFrame:
-    return spark.read.parquet(tables.quarantine).select(*QUARANTINE_COLUMNS)
+    """The quarantined rows, without the marks of batches that have none left."""
+    return (spark.read.schema(QUARANTINE_SCHEMA).parquet(tables.quarantine).select(*QUARANTINE_COLUMNS)
+            .where(~F.col("is_valid_record").eqNullSafe(True)))
+
+
+def write_quarantine(validated: DataFrame, path: str, parts: list[str], at: datetime | None) -> None:
+    """Replace the quarantine partitions of all batches in `validated`.
+
+    A partition whose rows have all become valid is replaced by one row
+    that holds nothing but a TRUE verdict, which readers leave out.
+    """
+    spark = validated.sparkSession
+    bad = quarantine_records(validated, ALL_RULES, quarantined_at=_clock(at))
+    rows = bad.select(*dict.fromkeys([*QUARANTINE_COLUMNS, *parts]))
+    if exists(spark, path):
+        stored = spark.read.schema(rows.schema).parquet(path).select(*parts).distinct()
+        failing = F.count_if(~F.col("is_valid_record").eqNullSafe(True))
+        clean = validated.groupBy(*parts).agg(failing.alias("_bad")).where("_bad = 0")
+        marks = (join_small(clean, stored, on=parts, how="left_semi", null_safe=True)
+                 .select(*parts, F.lit(True).alias("is_valid_record")))
+        rows = rows.unionByName(marks, allowMissingColumns=True)
+    overwrite_partitions(rows, path, parts)
 
 
 def merge_into_silver(spark: SparkSession, tables: QualityTables, validated: DataFrame,
                       broadcast_keys: int = 2_000_000) -> int:
     """Write a new silver version: per key, the newest of the stored and new TRUE rows.
 
-    New keys are inserted and unmatched silver rows stay as they are.
-    Merging the same rows again gives the same table. When the batch's keys
+    New keys are inserted and unmatched silver rows stay as they are. When
+    no new row wins, nothing is written and the current version stays. When the batch's keys
     are few enough to broadcast, stored rows of other keys pass through
-    without a shuffle and only the matching ones are compared; a larger
-    batch, such as a first load, compares everything in one window.
+    without a shuffle.
     """
-    incoming = materialize(silver_from_validated(validated))
+    incoming = silver_from_validated(validated)
     current = read_silver(spark, tables)
     if current is None:
-        merged = incoming
-    else:
-        keys = incoming.select(*SILVER_KEY)
-        if keys.count() <= broadcast_keys:
-            keys = F.broadcast(keys)
-            untouched = current.join(keys, SILVER_KEY, "left_anti")
-            touched = current.join(keys, SILVER_KEY, "left_semi")
-            merged = untouched.unionByName(
-                latest_per_key(touched.unionByName(incoming), SILVER_KEY, SILVER_ORDER))
-        else:
-            merged = latest_per_key(current.unionByName(incoming), SILVER_KEY, SILVER_ORDER)
-    return write_version(merged.select(*SILVER_COLUMNS), tables.silver)
+        return write_version(incoming, tables.silver)
+    incoming = materialize(incoming)
+    few = incoming.count() <= broadcast_keys
+
+    def keys(df: DataFrame) -> DataFrame:
+        return F.broadcast(df.select(*SILVER_KEY)) if few else df.select(*SILVER_KEY)
+
+    stored = (current.join(keys(incoming), SILVER_KEY, "left_semi")
+              .select(*SILVER_KEY, F.struct(*SILVER_ORDER).alias("_stored")))
+    wins = F.col("_stored").isNull() | (F.struct(*SILVER_ORDER) > F.col("_stored"))
+    winners = materialize(incoming.join(stored, SILVER_KEY, "left").where(wins).select(*SILVER_COLUMNS))
+    if winners.isEmpty():
+        return current_version(spark, tables.silver)
+    merged = current.join(keys(winners), SILVER_KEY, "left_anti").select(*SILVER_COLUMNS).unionByName(winners)
+    return write_version(merged, tables.silver)
 
 
 def silver_step(spark: SparkSession, landed: DataFrame, reference: DataFrame,
@@ -128,49 +152,55 @@ def silver_step(spark: SparkSession, landed: DataFrame, reference: DataFrame,
     """Enforce, validate, record metrics, quarantine and merge one set of landed batches.
 
     The validated rows are persisted once and feed every output. Quarantine
-    and metrics are partitioned by `batch_id`, then by the keys of
+    and metrics are kept by `batch_id`, then by the keys of
     `partition_values` (constant columns such as a micro-batch id), so a
-    rewrite replaces exactly the partitions this input produced. Returns
-    the number of batches and quarantined rows, and the new silver version
+    rewrite replaces exactly what this input produced. The score comes last, so a run
+    that fails before it leaves the batches pending. Returns
+    the number of batches and quarantined rows, and the silver version
     (None when the input held no rows).
     """
     extra = {k: F.lit(v) for k, v in (partition_values or {}).items()}
     parts = ["batch_id", *extra]
     landed = landed.persist(StorageLevel.MEMORY_AND_DISK)
+    validated = validate_bars(landed, reference).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        validated = validate_bars(landed, reference).persist(StorageLevel.MEMORY_AND_DISK)
-        scores = metrics.validity_score(validated, ["batch_id"]).persist()
+        scores = materialize(metrics.validity_score(validated, ["batch_id"]))
         summary = scores.agg(F.count(F.lit(1)).alias("batches"),
                              F.sum(F.col("total_records") - F.col("valid_records")).alias("bad")).first()
         if not summary["batches"]:
             return {"batches": 0, "quarantined": 0, "silver_version": None}
-        replace_keyed_rows(scores.withColumn("recorded_at", _clock(at)).withColumns(extra),
-                           tables.batch_scores, parts)
         profile = metrics.null_profile(landed, ["batch_id"], PROFILED_COLUMNS,
                                        nan_columns=list(PRICE_COLUMNS))
         replace_keyed_rows(profile.select("batch_id", "column_name", "null_count",
                                           pct("null_count", "_rows").alias("null_pct"))
                            .withColumns(extra), tables.null_profile, parts)
-        if summary["bad"]:
-            q = quarantine_records(validated, ALL_RULES, quarantined_at=_clock(at))
-            overwrite_partitions(q.select(*QUARANTINE_COLUMNS).withColumns(extra),
-                                 tables.quarantine, parts)
+        write_quarantine(validated.withColumns(extra), tables.quarantine, parts, at)
         version = merge_into_silver(spark, tables, validated, broadcast_keys)
-        scores.unpersist()
-        validated.unpersist()
+        replace_keyed_rows(scores.withColumn("recorded_at", _clock(at)).withColumns(extra),
+                           tables.batch_scores, parts)
         return {"batches": summary["batches"], "quarantined": summary["bad"] or 0,
                 "silver_version": version}
     finally:
+        validated.unpersist()
         landed.unpersist()
 
 
-def pending_batches(spark: SparkSession, landed: DataFrame, tables: QualityTables) -> DataFrame:
-    """Landed rows of batches that have no recorded score yet."""
+def pending_batches(spark: SparkSession, landed: DataFrame, tables: QualityTables,
+                    replay_batches: list[str] | None = None) -> DataFrame:
+    """All landed rows of batches to process, each row once.
+
+    These are the batches whose landed rows differ in number from those last
+    scored, so new batches and those that grew since, and the ones named in `replay_batches`.
+    """
     recorded = read_current(spark, tables.batch_scores)
     if recorded is None:
         return landed
-    done = recorded.select("batch_id").distinct()
-    return landed.join(done, "batch_id", "left_anti").select(*landed.columns)
+    scored = recorded.groupBy("batch_id").agg(F.sum("total_records").alias("_scored"))
+    counts = landed.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_landed"))
+    compared = join_small(counts, scored, on=["batch_id"], null_safe=True)
+    named = F.coalesce(F.col("batch_id").isin(replay_batches or []), F.lit(False))
+    todo = compared.where(~F.col("_landed").eqNullSafe(F.col("_scored")) | named).select("batch_id")
+    return join_small(landed, todo, on=["batch_id"], how="left_semi", null_safe=True)
 
 
 def run_silver_refresh(spark: SparkSession, landed: DataFrame, reference: DataFrame,
@@ -178,28 +208,36 @@ def run_silver_refresh(spark: SparkSession, landed: DataFrame, reference: DataFr
                        replay_batches: list[str] | None = None) -> dict:
     """Process every pending landing batch in one pass.
 
-    Pending batches are those without a recorded score; `replay_batches`
-    reprocesses named batches again, replacing their partitions. The newest
+    Pending batches are new ones and those that grew since they were
+    scored; `replay_batches` processes named batches again. The newest
     version per key wins whatever order batches arrive in, so all pending
     batches are validated and merged together instead of one at a time.
     A rerun with nothing pending writes nothing.
     """
-    todo = pending_batches(spark, landed, tables)
-    if replay_batches:
-        todo = todo.unionByName(landed.where(F.col("batch_id").isin(replay_batches)))
+    todo = pending_batches(spark, landed, tables, replay_batches)
     return silver_step(spark, todo, reference, tables, at)
 
 
+def _built_from(spark: SparkSession, path: str) -> int | None:
+    """The silver version from which the current gold or scorecard table was built."""
+    table = read_current(spark, path)
+    row = table.select("silver_version").first() if table is not None else None
+    return row["silver_version"] if row else None
+
+
 def run_gold_bars(spark: SparkSession, tables: QualityTables, threshold: float = 3.0) -> None:
-    """Score the current silver table and replace gold, partitioned by trade date."""
-    silver = read_silver(spark, tables)
-    if silver is None:
+    """Score the current silver table into a new version of gold, partitioned by trade date."""
+    version = current_version(spark, tables.silver)
+    if version is None:
         raise ValueError(f"No silver table under {tables.silver}")
-    replace_table(gold_from_silver(silver, threshold), tables.gold, partition_by=["trade_date"])
+    silver = spark.read.schema(SILVER_SCHEMA).parquet(version_path(tables.silver, version))
+    gold = gold_from_silver(silver, threshold).withColumn("silver_version", F.lit(version))
+    write_version(gold.hint("rebalance", "trade_date"), tables.gold, partition_by=["trade_date"])
 
 
 def read_gold(spark: SparkSession, tables: QualityTables) -> DataFrame:
-    return spark.read.parquet(tables.gold).select(*GOLD_COLUMNS)
+    schema = gold_from_silver(spark.createDataFrame([], SILVER_SCHEMA)).schema
+    return read_current(spark, tables.gold, schema).select(*GOLD_COLUMNS)
 
 
 def run_daily_quality(spark: SparkSession, landed: DataFrame, reference: DataFrame,
@@ -207,21 +245,22 @@ def run_daily_quality(spark: SparkSession, landed: DataFrame, reference: DataFra
                       threshold: float = 3.0) -> dict:
     """One finite run: pending landed bars to silver, gold and the scorecard.
 
-    Gold and the scorecard are rebuilt only when silver changed, so a
+    Gold and the scorecard are rebuilt whenever the scorecard does not come from
+    the current silver version, so they catch up after a failed run, and a
     rerun with no new input changes no table.
     """
-    before = current_version(spark, tables.silver)
     result = run_silver_refresh(spark, landed, reference, tables, at)
-    after = current_version(spark, tables.silver)
-    if after is not None and (after != before or not exists(spark, f"{tables.scorecard}/_SUCCESS")):
+    version = current_version(spark, tables.silver)
+    result["rebuilt"] = version is not None and _built_from(spark, tables.scorecard) != version
+    if result["rebuilt"]:
         run_gold_bars(spark, tables, threshold)
-        replace_table(scorecard_from_gold(read_gold(spark, tables)), tables.scorecard)
-    result["rebuilt"] = after != before
+        card = scorecard_from_gold(read_gold(spark, tables))
+        write_version(card.withColumn("silver_version", F.lit(version)), tables.scorecard)
     return result
 
 
 def read_scorecard(spark: SparkSession, tables: QualityTables) -> DataFrame:
-    return spark.read.parquet(tables.scorecard).select(*SCORECARD_COLUMNS)
+    return read_current(spark, tables.scorecard).select(*SCORECARD_COLUMNS)
 
 
 def quarantine_landed(spark: SparkSession, landed: DataFrame, reference: DataFrame,
@@ -229,17 +268,15 @@ def quarantine_landed(spark: SparkSession, landed: DataFrame, reference: DataFra
     """Quarantine every landed bar whose verdict is not TRUE, partitioned by batch.
 
     Rewriting a batch replaces its partition. Returns the number of
-    quarantined rows per batch (batches with none are absent, and nothing
-    is written when no batch has any).
+    quarantined rows per batch (batches with none are absent).
     """
     validated = validate_bars(landed, reference).persist(StorageLevel.MEMORY_AND_DISK)
     counts = (validated.groupBy("batch_id")
               .agg(F.count_if(~F.col("is_valid_record").eqNullSafe(True)).alias("quarantined_records"))
               .where(F.col("quarantined_records") > 0)
               .persist())
-    if counts.limit(1).count():
-        q = quarantine_records(validated, ALL_RULES, quarantined_at=_clock(at))
-        overwrite_partitions(q.select(*QUARANTINE_COLUMNS), path, ["batch_id"])
+    write_quarantine(validated, path, ["batch_id"], at)
+    counts.count()
     validated.unpersist()
     return counts
 

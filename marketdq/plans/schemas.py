@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+from marketdq.functions.rules import ALL_RULES
+
 SILVER_SCHEMA = T.StructType([
     T.StructField("ticker", T.StringType()),
     T.StructField("trade_date", T.DateType()),
@@ -18,6 +20,14 @@ SILVER_SCHEMA = T.StructType([
     T.StructField("batch_id", T.StringType()),
 ])
 
+QUARANTINE_SCHEMA = T.StructType([
+    *SILVER_SCHEMA.fields,
+    *[T.StructField(name, T.BooleanType()) for name in (*ALL_RULES, "is_valid_record")],
+    T.StructField("failed_rules", T.ArrayType(T.StringType())),
+    T.StructField("quarantine_reason", T.StringType()),
+    T.StructField("quarantine_timestamp", T.TimestampType()),
+])
+
 LANDED_BAR_SCHEMA = T.StructType([
     T.StructField("record_id", T.LongType()),
     T.StructField("ticker", T.StringType()),

@@ -8,7 +8,11 @@ versions stay in place for readers that already hold them.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketdq.sinks.storage import child_names, exists
@@ -85,6 +89,7 @@ def replace_keyed_rows(df: DataFrame, root: str, keys: list[str], files: int = 1
     current = read_current(spark, root)
     merged = df
     if current is not None:
-        kept = current.join(df.select(*keys).distinct(), keys, "left_anti")
-        merged = kept.unionByName(df)
+        new = df.select(*[F.col(k).alias(f"_new_{k}") for k in keys]).distinct()
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])
+        merged = current.join(new, same, "left_anti").unionByName(df)
     return write_version(merged.coalesce(files), root)
