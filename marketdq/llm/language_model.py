@@ -144,16 +144,15 @@ def least_count(counts: DataFrame, order: int, most: int) -> int:
 def fit(counts: DataFrame, head_words: int = HEAD_WORDS, filter_mb: int = FILTER_MB) -> Model:
     """Put the counts of all training text into a model of bounded size.
 
-    Pairs that occur once say nothing a single word does not, so the filter holds pairs from two
-    occurrences on; it grows with their number up to `filter_mb`. A corpus with more pairs than that
-    keeps the more frequent ones. Likewise at most `head_words` words are held, the most frequent.
+    The filter holds pairs from one occurrence on and grows with their number up to `filter_mb`.
+    A corpus with more pairs than that keeps the more frequent ones. Likewise at most `head_words` words are held, the most frequent.
     """
     total, distinct = counts.where("order = 1").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     head = counts.where(f"order = 1 and n >= {least_count(counts, 1, head_words)}").select("key", "n").toPandas()
     keys = head.key.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
     room = filter_mb * (1 << 20) * 8 // BITS_PER_KEY
-    pairs = counts.where(f"order = 2 and n >= {max(2, least_count(counts, 2, room // 2))}")
+    pairs = counts.where(f"order = 2 and n >= {least_count(counts, 2, room // 2)}")
     needed = pairs.agg(F.sum(F.floor(F.log2("n") + 1e-9) + 1)).first()[0] or 0
     segments = min(filter_mb, int(needed * BITS_PER_KEY // (SEGMENT_BYTES * 8)) + 1)
     return Model(keys[order], head.n.to_numpy(float)[order], build_filter(pairs, segments), total, distinct)
@@ -221,6 +220,6 @@ def text_probabilities(docs: DataFrame) -> DataFrame:
     NULL and empty texts consist of the end mark alone. Without training text every word is unknown.
     """
     held = in_fold(F.col("doc_id"), 7, 2)
-    counts = materialize(count_tokens(docs.where(~held)).where("order = 1 or n > 1"))
+    counts = materialize(count_tokens(docs.where(~held)))
     scored = score_texts(docs, counts, fit(counts))
     return scored.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

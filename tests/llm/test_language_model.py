@@ -39,6 +39,15 @@ def test_corpus_documents(spark, head, monkeypatch):
     assert head == 100 or sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_pairs_seen_once_count(spark):
+    first, second = [i for i in range(100) if zlib.crc32(str(i).encode()) % 7 == 2][:2]
+    learnt = next(i for i in range(100) if zlib.crc32(str(i).encode()) % 7 != 2)
+    docs = [(learnt, "one two three four"), (first, "one two three four"), (second, "three one four two")]
+    got = {r.doc_id: r for r in language_model.text_probabilities(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert math.isclose(got[first].base_score, got[second].base_score)
+    assert got[first].score > got[second].score + 0.1
+
+
 def test_odd_texts(spark):
     docs = [(1, "A b c"), (1, "A b c"), (None, "a  b"), (3, None), (4, ""), (5, "q " * 50_000), (9, "\n"), (16, "b c d")]
     frame = spark.createDataFrame([(*d, 1) for d in docs], "doc_id long, text string, score int")
