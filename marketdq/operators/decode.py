@@ -53,12 +53,11 @@ def decode_ticks(messages: DataFrame, body_col: str = "body") -> DataFrame:
     event_time = F.when(time_ok, strict_instant(raw_time))
     time_bad = raw_time.isNotNull() & event_time.isNull()
     parse_failed = F.col("_d.corrupt_record").isNotNull()
-    # The parser stops after the first value, so trailing text is checked
-    # here. Only suspect rows pay for the second look that tells a broken
-    # document from an object with a badly typed field.
-    ends_object = F.endswith(F.trim(F.col("_text"), F.lit(" \t\r\n")), F.lit("}"))
-    more_follows = F.col("_text").rlike(r"\}\s*[^\s\]}]")
-    suspect = parse_failed | time_bad | ~ends_object | more_follows
+    # The parser stops after the first value, so what follows is checked here. An object whose first
+    # closing brace ends the text needs no second look; only others pay for the one that tells a
+    # broken document from an object with a badly typed field.
+    last = F.length(F.rtrim("_text", F.lit(" \t\r\n")))
+    suspect = parse_failed | time_bad | (F.instr("_text", "}") != last)
     not_object = F.when(suspect, ~_is_one_object(F.col("_text")))
     failure = (F.when(F.col(body_col).isNull(), F.lit(MISSING_BODY))
                .when(F.length(F.col(body_col)) == 0, F.lit(EMPTY_BODY))

@@ -16,6 +16,7 @@ from marketdq.operators.csv_parse import parse_bar_csv_lines
 from marketdq.plans import jobs
 from marketdq.plans.layers import landed_bars, ticker_reference
 from marketdq.plans.schemas import BRONZE_TICK_SCHEMA
+from marketdq.plans.silver_ticks import TickTables, read_silver_ticks, run_silver_ticks
 from marketdq.plans.ticks import messages
 from marketdq.plans.vendor_csv import csv_bars_as_landed, csv_lines
 from marketdq.session import work_folder
@@ -28,6 +29,12 @@ def _tables(spark: SparkSession, purpose: str) -> jobs.QualityTables:
     return jobs.QualityTables(work_folder(spark, purpose))
 
 
+def _bronze_ticks(spark: SparkSession, root: str, folder: str) -> str:
+    """The bronze tick table written in batch from the hub messages."""
+    bronze_ticks(messages(spark, root), run_id=folder.rsplit("-", 1)[-1]).write.parquet(f"{folder}/bronze")
+    return f"{folder}/bronze"
+
+
 def silver_bar_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Silver after one run over every landing batch."""
     tables = _tables(spark, "silver-refresh")
@@ -75,9 +82,8 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
 def gold_tick_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Gold ticks scored from a bronze tick table written in batch, read back."""
     folder = work_folder(spark, "gold-ticks")
-    bronze_ticks(messages(spark, root), run_id=folder.rsplit("-", 1)[-1]).write.parquet(f"{folder}/bronze")
-    jobs.run_gold_ticks(spark, spark.read.schema(BRONZE_TICK_SCHEMA).parquet(f"{folder}/bronze"),
-                        f"{folder}/gold")
+    bronze = _bronze_ticks(spark, root, folder)
+    jobs.run_gold_ticks(spark, spark.read.schema(BRONZE_TICK_SCHEMA).parquet(bronze), f"{folder}/gold")
     return spark.read.parquet(f"{folder}/gold")
 
 
@@ -94,3 +100,11 @@ def csv_backfill_silver(spark: SparkSession, root: str) -> DataFrame:
     csv_rows = csv_bars_as_landed(parse_bar_csv_lines(csv_lines(spark, root)), "csv-backfill", loaded_at)
     jobs.silver_step(spark, csv_rows, ref, tables)
     return jobs.read_silver(spark, tables)
+
+
+def silver_tick_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The newest version of every clean tick, after one run over the bronze tick table."""
+    folder = work_folder(spark, "silver-ticks")
+    tables = TickTables(folder)
+    run_silver_ticks(spark, _bronze_ticks(spark, root, folder), ticker_reference(spark, root), tables)
+    return read_silver_ticks(spark, tables)

@@ -63,3 +63,14 @@ BRONZE_TICK_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("record_quality", T.StringType()),
 ])
+
+SILVER_TICK_SCHEMA = T.StructType([BRONZE_TICK_SCHEMA[name] for name in (
+    "symbol", "event_time", "source_system", "price", "volume", "seq_no", "enqueued_time")])
+
+TICK_QUARANTINE_SCHEMA = T.StructType([
+    *SILVER_TICK_SCHEMA.fields,
+    T.StructField("corrupt_record", T.StringType()),
+    T.StructField("failed_rules", T.ArrayType(T.StringType())),
+    T.StructField("quarantine_reason", T.StringType()),
+    T.StructField("quarantine_timestamp", T.TimestampType()),
+])

@@ -158,3 +158,14 @@ SELECT source_system, lateness_bucket, message_count,
   {pct_sql('message_count', 'sum(message_count) OVER (PARTITION BY source_system)')} AS share_pct,
   max_lateness_hours
 FROM c"""
+
+SILVER_TICKS_CTE = DECODED_CTE + """,
+silver_ticks AS (
+  SELECT symbol, event_time, source_system, price, volume, seq_no, enqueued_time
+  FROM ticks
+  WHERE symbol IN (SELECT ticker FROM ticker_reference) AND event_time IS NOT NULL
+    AND isfinite(price) AND price > 0 AND isfinite(volume) AND volume > 0
+  QUALIFY row_number() OVER (PARTITION BY symbol, event_time, source_system
+                             ORDER BY enqueued_time DESC, seq_no DESC) = 1)"""
+
+SILVER_TICKS_SQL = f"WITH {SILVER_TICKS_CTE} SELECT * FROM silver_ticks"

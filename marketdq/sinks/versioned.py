@@ -20,7 +20,8 @@ from marketdq.sinks.storage import child_names, exists
 _PREFIX = "v"
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def all_versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of all version folders, complete or not, in order."""
     out = []
     for name in child_names(spark, root):
         if name.startswith(_PREFIX) and name[1:].isdigit():
@@ -33,13 +34,13 @@ def version_path(root: str, version: int) -> str:
 
 
 def next_version(spark: SparkSession, root: str) -> int:
-    known = _versions(spark, root)
+    known = all_versions(spark, root)
     return (known[-1] + 1) if known else 1
 
 
 def current_version(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> int | None:
     """The newest version whose write completed (its `marker` exists), or None."""
-    for v in reversed(_versions(spark, root)):
+    for v in reversed(all_versions(spark, root)):
         if exists(spark, f"{version_path(root, v)}/{marker}"):
             return v
     return None
@@ -60,14 +61,16 @@ def read_current(spark: SparkSession, root: str, schema: StructType | None = Non
 def write_version(df: DataFrame, root: str, fmt: str = "parquet",
                   partition_by: list[str] | None = None,
                   max_records_per_file: int | None = None,
-                  writer_options: dict | None = None) -> int:
+                  writer_options: dict | None = None, version: int | None = None) -> int:
     """Write `df` as the next version and return its number.
 
     The new folder is fresh, so a failed or interrupted write leaves the
-    previous version current; it becomes current only once committed.
+    previous version current; it becomes current only once committed. A caller
+    that gives the `version` itself replaces what a failed attempt at it left.
     """
-    version = next_version(df.sparkSession, root)
-    writer: DataFrameWriter = df.write.format(fmt).mode("errorifexists")
+    writer: DataFrameWriter = (df.write.format(fmt).mode("overwrite" if version else "errorifexists")
+                               .option("partitionOverwriteMode", "static"))
+    version = version or next_version(df.sparkSession, root)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if max_records_per_file:

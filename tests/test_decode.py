@@ -135,9 +135,9 @@ def test_plans_run_no_python_and_scan_once(spark):
 
 
 def test_only_one_whole_object_is_clean(spark):
-    """Bodies made up for the test: text after the first object, and single quotes."""
-    bodies = ['{"symbol":"A"}{"symbol":"B"}', '{"symbol":"A"} junk}', "{'symbol':'A'}", '{"symbol":"A"},{"symbol":"B"}',
+    """Bodies made up for the test: text or brackets after the first object, and single quotes."""
+    bodies = ['{"symbol":"A","price":1}}', '{"symbol":"A","price":1} ]}', '{"symbol":"A"}{"symbol":"B"}', '{"symbol":"A"} junk}', "{'symbol':'A'}", '{"symbol":"A"},{"symbol":"B"}',
               '{"symbol":"}x","extra":{"a":1},"price":2}']
     out = decode_ticks(spark.createDataFrame([(b.encode(),) for b in bodies], "body binary")).collect()
-    assert [r.decode_failure for r in out] == ["malformed"] * 4 + [None]
-    assert [r.corrupt_record for r in out] == bodies[:4] + [None] and out[4].symbol == "}x"
+    assert [r.decode_failure for r in out] == ["malformed"] * 6 + [None]
+    assert [r.corrupt_record for r in out] == bodies[:6] + [None] and out[6].symbol == "}x"
