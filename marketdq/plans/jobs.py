@@ -195,11 +195,19 @@ def pending_batches(spark: SparkSession, landed: DataFrame, tables: QualityTable
     recorded = read_current(spark, tables.batch_scores)
     if recorded is None:
         return landed
-    scored = recorded.groupBy("batch_id").agg(F.sum("total_records").alias("_scored"))
+    scored = recorded.groupBy("batch_id").agg(F.sum("total_records").alias("landed_rows"))
+    return landed_since(landed, scored, replay_batches)
+
+
+def landed_since(landed: DataFrame, taken: DataFrame, also: list[str] | None = None) -> DataFrame:
+    """All landed rows of the batches that `taken` does not list with their present number of rows.
+
+    `taken` has batch_id and landed_rows, one row per batch. Batches named in `also` come too.
+    """
     counts = landed.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_landed"))
-    compared = join_small(counts, scored, on=["batch_id"], null_safe=True)
-    named = F.coalesce(F.col("batch_id").isin(replay_batches or []), F.lit(False))
-    todo = compared.where(~F.col("_landed").eqNullSafe(F.col("_scored")) | named).select("batch_id")
+    compared = join_small(counts, taken, on=["batch_id"], null_safe=True)
+    named = F.coalesce(F.col("batch_id").isin(also or []), F.lit(False))
+    todo = compared.where(~F.col("_landed").eqNullSafe(F.col("landed_rows")) | named).select("batch_id")
     return join_small(landed, todo, on=["batch_id"], how="left_semi", null_safe=True)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketdq.operators.csv_parse import parse_bar_csv_lines
-from marketdq.plans import jobs
+from marketdq.plans import bar_history, jobs
 from marketdq.plans.layers import landed_bars, ticker_reference
 from marketdq.plans.schemas import BRONZE_TICK_SCHEMA
 from marketdq.plans.silver_ticks import TickTables, read_silver_ticks, run_silver_ticks
@@ -108,3 +108,21 @@ def silver_tick_refresh(spark: SparkSession, root: str) -> DataFrame:
     tables = TickTables(folder)
     run_silver_ticks(spark, _bronze_ticks(spark, root, folder), ticker_reference(spark, root), tables)
     return read_silver_ticks(spark, tables)
+
+
+def _bar_history(spark: SparkSession, root: str, purpose: str) -> bar_history.HistoryTables:
+    tables = bar_history.HistoryTables(work_folder(spark, purpose))
+    bar_history.run_bar_history(spark, landed_bars(spark, root), ticker_reference(spark, root), tables)
+    return tables
+
+
+def silver_bar_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every bar version that silver held after some batch, and the batch that replaced it."""
+    return bar_history.read_history(spark, _bar_history(spark, root, "bar-history"))
+
+
+def gold_bar_append(spark: SparkSession, root: str) -> DataFrame:
+    """Outlier flags of all bars as raised when their batch brought them into silver."""
+    tables = _bar_history(spark, root, "gold-append")
+    bar_history.run_gold_append(spark, tables)
+    return bar_history.read_appended_gold(spark, tables)

@@ -19,30 +19,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketdq.operators.dedup import latest_per_key
-from marketdq.sinks.storage import exists
-from marketdq.sinks.versioned import all_versions, current_version, next_version, version_path, write_version
+from marketdq.sinks.storage import child_names, exists
+from marketdq.sinks.versioned import current_version, version_path, write_version
+
+_FOLDER = "step_no="
+
+
+def step_path(root: str, number: int) -> str:
+    """A step's folder is a partition of the table, so one scan reads many of them."""
+    return f"{root.rstrip('/')}/{_FOLDER}{number}"
 
 
 def complete_steps(spark: SparkSession, root: str, after: int = 0) -> list[int]:
     """Numbers of the steps later than `after` whose write completed."""
-    return [n for n in all_versions(spark, root) if n > after and exists(spark, f"{version_path(root, n)}/_SUCCESS")]
+    numbers = sorted(int(name[len(_FOLDER):]) for name in child_names(spark, root) if name.startswith(_FOLDER))
+    return [n for n in numbers if n > after and exists(spark, f"{step_path(root, n)}/_SUCCESS")]
 
 
-def write_step(df: DataFrame, root: str, number: int | None = None, partition_by: list[str] | None = None) -> int:
-    """Write `df` as the step `number`, replacing it if it exists, or as the next one."""
-    number = number or next_version(df.sparkSession, root)
+def write_step(df: DataFrame, root: str, number: int, partition_by: list[str] | None = None) -> int:
+    """Write `df` as the step `number`, replacing what it held before."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(version_path(root, number))
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(step_path(root, number))
     return number
 
 
 def read_steps(spark: SparkSession, root: str, schema: StructType, after: int = 0,
                numbers: list[int] | None = None) -> DataFrame:
     """The rows of all complete steps later than `after`, or of the given ones, in one scan."""
-    paths = [version_path(root, n) for n in (complete_steps(spark, root, after) if numbers is None else numbers)]
+    paths = [step_path(root, n) for n in (complete_steps(spark, root, after) if numbers is None else numbers)]
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.fieldNames())
 
 
 def merge_newest(stored: DataFrame, incoming: DataFrame, keys: list[str], order: list[str],
@@ -76,7 +83,7 @@ class KeyedTable:
     def base(self) -> str:
         return f"{self.root}/base"
 
-    def put(self, rows: DataFrame, number: int | None = None) -> int:
+    def put(self, rows: DataFrame, number: int) -> int:
         """Write the newest of `rows` per key as one step."""
         newest = latest_per_key(rows, list(self.keys), list(self.order))
         return write_step(newest.select(*self.schema.fieldNames()), self.steps, number)
