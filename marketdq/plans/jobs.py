@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketdq.functions import pct
+from marketdq.functions.columns import strict_date
 from marketdq.functions.rules import ALL_RULES
 from marketdq.operators import metrics
+from marketdq.operators.dedup import latest_per_key
 from marketdq.operators.enforce import PRICE_COLUMNS
 from marketdq.operators.sizing import join_small, materialize
-from marketdq.operators.validate import quarantine_records, validate_bars
+from marketdq.operators.validate import quarantine_records, valid_records, validate_bars
 from marketdq.plans.layers import (
     GOLD_COLUMNS,
     SCORECARD_COLUMNS,
@@ -32,8 +34,9 @@ from marketdq.plans.layers import (
     scorecard_from_gold,
     silver_from_validated,
 )
-from marketdq.plans.schemas import QUARANTINE_SCHEMA, SILVER_SCHEMA
+from marketdq.plans.schemas import QUARANTINE_SCHEMA, RECALL_SCHEMA, RECOVERY_SCHEMA, SILVER_SCHEMA
 from marketdq.plans.ticks import score_tick_prices
+from marketdq.sinks.steps import read_steps
 from marketdq.sinks.storage import exists
 from marketdq.sinks.versioned import (
     current_version,
@@ -82,6 +85,21 @@ class QualityTables:
     def scorecard(self) -> str:
         return f"{self.root}/scorecard"
 
+    @property
+    def scored_silver(self) -> str:
+        """Which silver version the scorecard was built from."""
+        return f"{self.root}/scored_silver"
+
+    @property
+    def recoveries(self) -> str:
+        """Quarantined records that were repaired and merged into silver."""
+        return f"{self.root}/recoveries"
+
+    @property
+    def recalls(self) -> str:
+        """Deliveries that a vendor withdrew: source, first and last batch."""
+        return f"{self.root}/recalls"
+
 
 def _clock(at: datetime | None) -> Column:
     return F.lit(at or datetime.now(timezone.utc)).cast("timestamp")
@@ -145,17 +163,59 @@ def merge_into_silver(spark: SparkSession, tables: QualityTables, validated: Dat
     return write_version(merged, tables.silver)
 
 
+def without_recalled(spark: SparkSession, tables: QualityTables, rows: DataFrame) -> DataFrame:
+    """The rows that no recall covers."""
+    recalls = read_steps(spark, tables.recalls, RECALL_SCHEMA)
+    covered = ((F.col("source_system") == F.col("recalled_source"))
+               & F.col("batch_id").between(F.col("first_batch"), F.col("last_batch")))
+    return rows.join(F.broadcast(recalls), covered, "left_anti")  # one row per recall order
+
+
+def rebuild_keys(spark: SparkSession, tables: QualityTables, keys: DataFrame, landed: DataFrame,
+                 reference: DataFrame) -> int:
+    """Write a new silver version in which the given tickers and days hold their best row, if any.
+
+    These are the valid landed rows and the repaired ones.
+    """
+    rows = landed.withColumn("_day", strict_date("trade_date"))
+    rows = join_small(rows, keys.withColumnRenamed("trade_date", "_day"), on=["ticker", "_day"], how="left_semi", cut=False)
+    repaired = read_steps(spark, tables.recoveries, RECOVERY_SCHEMA).join(keys, SILVER_KEY, "left_semi")
+    valid = valid_records(validate_bars(rows.drop("_day"), reference)).select(*SILVER_COLUMNS)
+    offered = without_recalled(spark, tables, valid.unionByName(repaired.select(*SILVER_COLUMNS)))
+    best = latest_per_key(offered, SILVER_KEY, SILVER_ORDER)
+    rest = join_small(read_silver(spark, tables), keys, on=SILVER_KEY, how="left_anti", cut=False)
+    return write_version(rest.select(*SILVER_COLUMNS).unionByName(best), tables.silver)
+
+
+def take_out_failed(spark: SparkSession, tables: QualityTables, validated: DataFrame, landed: DataFrame,
+                    reference: DataFrame) -> None:
+    """Take bars out of silver that no longer pass, and put back the best landed row of their keys.
+
+    A record stays if it was repaired on its way into silver.
+    """
+    silver = read_silver(spark, tables)
+    if silver is None:
+        return
+    repaired = read_steps(spark, tables.recoveries, RECOVERY_SCHEMA).select("record_id")
+    failed = (validated.where(~F.col("is_valid_record").eqNullSafe(True)).select("record_id", "batch_id").distinct()
+              .join(repaired, "record_id", "left_anti"))
+    gone = materialize(join_small(silver, failed, on=["record_id", "batch_id"], how="left_semi", null_safe=True).select(*SILVER_KEY))
+    if not gone.isEmpty():
+        rebuild_keys(spark, tables, gone, landed, reference)
+
+
 def silver_step(spark: SparkSession, landed: DataFrame, reference: DataFrame,
                 tables: QualityTables, at: datetime | None = None,
                 partition_values: dict | None = None,
-                broadcast_keys: int = 2_000_000) -> dict:
+                broadcast_keys: int = 2_000_000, all_landed: DataFrame | None = None) -> dict:
     """Enforce, validate, record metrics, quarantine and merge one set of landed batches.
 
     The validated rows are persisted once and feed every output. Quarantine
     and metrics are kept by `batch_id`, then by the keys of
     `partition_values` (constant columns such as a micro-batch id), so a
     rewrite replaces exactly what this input produced. The score comes last, so a run
-    that fails before it leaves the batches pending. Returns
+    that fails before it leaves the batches pending. Given `all_landed`, rows that were valid before and
+    no longer are leave silver, and the best other row of their key takes their place. Returns
     the number of batches and quarantined rows, and the silver version
     (None when the input held no rows).
     """
@@ -175,7 +235,9 @@ def silver_step(spark: SparkSession, landed: DataFrame, reference: DataFrame,
                                           pct("null_count", "_rows").alias("null_pct"))
                            .withColumns(extra), tables.null_profile, parts)
         write_quarantine(validated.withColumns(extra), tables.quarantine, parts, at)
-        version = merge_into_silver(spark, tables, validated, broadcast_keys)
+        if all_landed is not None:
+            take_out_failed(spark, tables, validated, all_landed, reference)
+        version = merge_into_silver(spark, tables, without_recalled(spark, tables, validated), broadcast_keys)
         replace_keyed_rows(scores.withColumn("recorded_at", _clock(at)).withColumns(extra),
                            tables.batch_scores, parts)
         return {"batches": summary["batches"], "quarantined": summary["bad"] or 0,
@@ -223,14 +285,13 @@ def run_silver_refresh(spark: SparkSession, landed: DataFrame, reference: DataFr
     A rerun with nothing pending writes nothing.
     """
     todo = pending_batches(spark, landed, tables, replay_batches)
-    return silver_step(spark, todo, reference, tables, at)
+    return silver_step(spark, todo, reference, tables, at, all_landed=landed)
 
 
-def _built_from(spark: SparkSession, path: str) -> int | None:
-    """The silver version from which the current gold or scorecard table was built."""
-    table = read_current(spark, path)
-    row = table.select("silver_version").first() if table is not None else None
-    return row["silver_version"] if row else None
+def _scored_version(spark: SparkSession, tables: QualityTables) -> int | None:
+    """The silver version from which the current scorecard was built."""
+    table = read_current(spark, tables.scored_silver)
+    return table.first()["silver_version"] if table is not None else None
 
 
 def run_gold_bars(spark: SparkSession, tables: QualityTables, threshold: float = 3.0) -> None:
@@ -239,7 +300,7 @@ def run_gold_bars(spark: SparkSession, tables: QualityTables, threshold: float =
     if version is None:
         raise ValueError(f"No silver table under {tables.silver}")
     silver = spark.read.schema(SILVER_SCHEMA).parquet(version_path(tables.silver, version))
-    gold = gold_from_silver(silver, threshold).withColumn("silver_version", F.lit(version))
+    gold = gold_from_silver(silver, threshold)
     write_version(gold.hint("rebalance", "trade_date"), tables.gold, partition_by=["trade_date"])
 
 
@@ -258,15 +319,21 @@ def run_daily_quality(spark: SparkSession, landed: DataFrame, reference: DataFra
     rerun with no new input changes no table.
     """
     result = run_silver_refresh(spark, landed, reference, tables, at)
-    version = current_version(spark, tables.silver)
-    result["rebuilt"] = version is not None and _built_from(spark, tables.scorecard) != version
-    if result["rebuilt"]:
-        run_gold_bars(spark, tables, threshold)
-        card = scorecard_from_gold(read_gold(spark, tables))
-        write_version(card.withColumn("silver_version", F.lit(version)), tables.scorecard)
+    result["rebuilt"] = follow_silver(spark, tables, threshold)
     return result
 
 
+def follow_silver(spark: SparkSession, tables: QualityTables, threshold: float = 3.0) -> bool:
+    """Rebuild gold and the scorecard unless they come from the current silver version."""
+    version = current_version(spark, tables.silver)
+    if version is None or _scored_version(spark, tables) == version:
+        return False
+    run_gold_bars(spark, tables, threshold)
+    write_version(scorecard_from_gold(read_gold(spark, tables)), tables.scorecard)
+    write_version(spark.range(1).select(F.lit(version).alias("silver_version")), tables.scored_silver)
+    return True
+
+
 def read_scorecard(spark: SparkSession, tables: QualityTables) -> DataFrame:
     return read_current(spark, tables.scorecard).select(*SCORECARD_COLUMNS)
 

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketdq.operators.csv_parse import parse_bar_csv_lines
-from marketdq.plans import bar_history, jobs
-from marketdq.plans.layers import landed_bars, ticker_reference
+from marketdq.plans import audits, bar_history, corrections, jobs
+from marketdq.plans.layers import gold_from_silver, landed_bars, ticker_reference
 from marketdq.plans.schemas import BRONZE_TICK_SCHEMA
 from marketdq.plans.silver_ticks import TickTables, read_silver_ticks, run_silver_ticks
-from marketdq.plans.ticks import messages
+from marketdq.plans.tick_bars import daily_bars, land_tick_bars
+from marketdq.plans.ticks import decoded_ticks, messages
 from marketdq.plans.vendor_csv import csv_bars_as_landed, csv_lines
 from marketdq.session import work_folder
 from marketdq.streaming.bronze import bronze_ticks
@@ -102,12 +103,23 @@ def csv_backfill_silver(spark: SparkSession, root: str) -> DataFrame:
     return jobs.read_silver(spark, tables)
 
 
-def silver_tick_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """The newest version of every clean tick, after one run over the bronze tick table."""
-    folder = work_folder(spark, "silver-ticks")
+def _silver_ticks(spark: SparkSession, root: str, purpose: str) -> TickTables:
+    folder = work_folder(spark, purpose)
     tables = TickTables(folder)
     run_silver_ticks(spark, _bronze_ticks(spark, root, folder), ticker_reference(spark, root), tables)
-    return read_silver_ticks(spark, tables)
+    return tables
+
+
+def silver_tick_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The newest version of every clean tick, after one run over the bronze tick table."""
+    return read_silver_ticks(spark, _silver_ticks(spark, root, "silver-ticks"))
+
+
+def tick_daily_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Daily bars of all silver ticks, which are also landed as a batch for the silver bar job."""
+    tables = _silver_ticks(spark, root, "tick-bars")
+    land_tick_bars(spark, tables, f"{tables.root}/landed_bars")
+    return daily_bars(read_silver_ticks(spark, tables))
 
 
 def _bar_history(spark: SparkSession, root: str, purpose: str) -> bar_history.HistoryTables:
@@ -126,3 +138,49 @@ def gold_bar_append(spark: SparkSession, root: str) -> DataFrame:
     tables = _bar_history(spark, root, "gold-append")
     bar_history.run_gold_append(spark, tables)
     return bar_history.read_appended_gold(spark, tables)
+
+
+def _refreshed(spark: SparkSession, root: str, purpose: str) -> jobs.QualityTables:
+    """Silver and quarantine after one run over every landing batch."""
+    tables = _tables(spark, purpose)
+    jobs.run_silver_refresh(spark, landed_bars(spark, root), ticker_reference(spark, root), tables)
+    return tables
+
+
+def quarantine_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined bars that passed once their ticker and date were written properly."""
+    tables = _refreshed(spark, root, "recovery")
+    corrections.recover_quarantined(spark, landed_bars(spark, root), ticker_reference(spark, root), tables)
+    return corrections.read_recoveries(spark, tables)
+
+
+def bar_recall(spark: SparkSession, root: str, source: str = "backup_feed", first_batch: str = "run-20240201T0000",
+               last_batch: str = "run-20240229T1800") -> DataFrame:
+    """The bars that a month's recall of one feed took out of silver, and what replaced them."""
+    tables = _tables(spark, "recall")
+    bars, ref = landed_bars(spark, root), ticker_reference(spark, root)
+    jobs.run_daily_quality(spark, bars, ref, tables)
+    return corrections.read_recalled(spark, tables, corrections.recall_bars(spark, bars, ref, tables, source, first_batch, last_batch))
+
+
+def layer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Where every landed row ended up, per landing batch, from the stored tables."""
+    tables = _refreshed(spark, root, "reconciliation")
+    return audits.reconcile_layers(landed_bars(spark, root), jobs.read_silver(spark, tables), jobs.read_quarantine(spark, tables))
+
+
+def missing_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps in each ticker's daily bars, with the days for which only bad bars came."""
+    tables = _refreshed(spark, root, "missing-bars")
+    return audits.missing_bars(jobs.read_silver(spark, tables), jobs.read_quarantine(spark, tables))
+
+
+def tick_bar_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """The last tick of each day beside the closes that the feeds landed."""
+    return audits.reconcile_closes(decoded_ticks(spark, root), landed_bars(spark, root))
+
+
+def anomaly_triage(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the day's ticks confirm each bar flagged for its price."""
+    gold = gold_from_silver(jobs.read_silver(spark, _refreshed(spark, root, "triage")))
+    return audits.triage_anomalies(gold, read_silver_ticks(spark, _silver_ticks(spark, root, "triage-ticks")))

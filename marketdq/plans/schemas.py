@@ -74,3 +74,21 @@ TICK_QUARANTINE_SCHEMA = T.StructType([
     T.StructField("quarantine_reason", T.StringType()),
     T.StructField("quarantine_timestamp", T.TimestampType()),
 ])
+
+RECALL_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in ("recalled_source", "first_batch", "last_batch")])
+
+# A quarantined record that was repaired: the row offered to silver, and what was landed.
+RECOVERY_SCHEMA = T.StructType([
+    *SILVER_SCHEMA.fields,
+    T.StructField("landed_ticker", T.StringType()),
+    T.StructField("landed_trade_date", T.StringType()),
+    T.StructField("recovered_at", T.TimestampType()),
+])
+
+RECALLED_BAR_SCHEMA = T.StructType([
+    T.StructField("ticker", T.StringType()),
+    T.StructField("trade_date", T.DateType()),
+    T.StructField("recalled_record_id", T.LongType()),
+    T.StructField("recalled_close", T.DoubleType()),
+    T.StructField("recall_no", T.IntegerType()),
+])

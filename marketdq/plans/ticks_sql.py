@@ -169,3 +169,19 @@ silver_ticks AS (
                              ORDER BY enqueued_time DESC, seq_no DESC) = 1)"""
 
 SILVER_TICKS_SQL = f"WITH {SILVER_TICKS_CTE} SELECT * FROM silver_ticks"
+
+TICK_BARS_SQL = f"""WITH {SILVER_TICKS_CTE}
+SELECT symbol AS ticker, CAST(event_time AS DATE) AS trade_date, source_system,
+       arg_min(price, event_time) AS open_price, arg_max(price, event_time) AS close_price,
+       max(price) AS high_price, min(price) AS low_price, sum(volume) AS volume
+FROM silver_ticks GROUP BY ALL"""
+
+FEED_QUALITY_SQL = f"""WITH {DECODED_CTE},
+counts AS (
+  SELECT source_system, time_bucket(INTERVAL 5 MINUTE, enqueued_time) AS window_start, count(*) AS total_messages,
+    count_if(coalesce(symbol IN (SELECT ticker FROM ticker_reference WHERE ticker IS NOT NULL) AND event_time IS NOT NULL
+             AND isfinite(price) AND price > 0 AND isfinite(volume) AND volume > 0, FALSE)) AS clean_messages
+  FROM ticks GROUP BY ALL)
+SELECT *, {pct_sql('clean_messages', 'total_messages')} AS dq_score,
+       {pct_sql('clean_messages', 'total_messages')} < 85.0 AS is_breach
+FROM counts"""
