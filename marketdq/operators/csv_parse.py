@@ -11,8 +11,8 @@ from marketdq.functions import strict_date
 
 BAR_CSV_FIELDS = ("ticker", "open_price", "close_price", "high_price", "low_price",
                   "volume", "trade_date", "source_system")
-# Stands for a comma between fields while a line is split.
-_MARK = "\x01"
+# Stands for a comma between fields while a line is split. No line holds a line break.
+_MARK = "\n"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _INTEGER = r"^[+-]?[0-9]+$"
 

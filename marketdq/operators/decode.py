@@ -47,7 +47,9 @@ def decode_ticks(messages: DataFrame, body_col: str = "body") -> DataFrame:
     """
     text = F.col(body_col).cast("string")
     parsed = F.from_json(text, TICK_JSON_SCHEMA, _JSON_OPTIONS)
-    df = messages.withColumns({"_text": text, "_d": parsed})
+    # Filters on decoded fields do not move below a generator. Behind a projection they would, and
+    # then the parser would run once for each field they use.
+    df = messages.withColumn("_text", text).select("*", F.explode(F.array(parsed)).alias("_d"))
     raw_time = F.col("_d.event_time")
     time_ok = raw_time.isNull() | raw_time.rlike(ISO_INSTANT_PATTERN)
     event_time = F.when(time_ok, strict_instant(raw_time))

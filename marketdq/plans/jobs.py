@@ -45,7 +45,7 @@ from marketdq.sinks.versioned import (
     version_path,
     write_version,
 )
-from marketdq.sinks.writers import overwrite_partitions, replace_table
+from marketdq.sinks.writers import overwrite_partitions
 
 VALIDATED_COLUMNS = (
     "record_id", "ticker", "open_price", "close_price", "high_price", "low_price", "volume",
@@ -365,6 +365,6 @@ def quarantine_summary(quarantine: DataFrame) -> DataFrame:
 
 
 def run_gold_ticks(spark: SparkSession, bronze: DataFrame, gold_path: str,
-                   threshold: float = 3.0, at: datetime | None = None) -> None:
-    """Score every bronze tick against its symbol's history and replace the gold tick table."""
-    replace_table(score_tick_prices(bronze, threshold, detected_at=_clock(at)), gold_path)
+                   threshold: float = 3.0, at: datetime | None = None) -> int:
+    """Score every bronze tick against its symbol's history into a new version of the gold tick table."""
+    return write_version(score_tick_prices(bronze, threshold, detected_at=_clock(at)), gold_path)

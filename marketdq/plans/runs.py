@@ -21,6 +21,7 @@ from marketdq.plans.tick_bars import daily_bars, land_tick_bars
 from marketdq.plans.ticks import decoded_ticks, messages
 from marketdq.plans.vendor_csv import csv_bars_as_landed, csv_lines
 from marketdq.session import work_folder
+from marketdq.sinks.versioned import read_current
 from marketdq.streaming.bronze import bronze_ticks
 
 UPSERT_CUTOFF_BATCH = "run-20240301T0000"
@@ -85,7 +86,7 @@ def gold_tick_anomalies(spark: SparkSession, root: str) -> DataFrame:
     folder = work_folder(spark, "gold-ticks")
     bronze = _bronze_ticks(spark, root, folder)
     jobs.run_gold_ticks(spark, spark.read.schema(BRONZE_TICK_SCHEMA).parquet(bronze), f"{folder}/gold")
-    return spark.read.parquet(f"{folder}/gold")
+    return read_current(spark, f"{folder}/gold")
 
 
 def csv_backfill_silver(spark: SparkSession, root: str) -> DataFrame:

@@ -31,14 +31,13 @@ DECODED_COLUMNS = ("seq_no", "hub_partition", "enqueued_time", "symbol", "event_
 
 
 def decoded_ticks(spark: SparkSession, root: str) -> DataFrame:
-    """One decoded tick per hub message, undecodable ones included.
+    """One decoded tick per hub message, undecodable ones included."""
+    return decode_ticks(messages(spark, root)).select(*DECODED_COLUMNS)
 
-    The decoded rows are written once to the checkpoint folder, as the
-    bronze table is in production: filters on decoded fields then read
-    stored columns instead of pushing into the parser, which would parse
-    each body once per referenced field.
-    """
-    return materialize(decode_ticks(messages(spark, root)).select(*DECODED_COLUMNS))
+
+def stored_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded ticks written once under the checkpoint folder, for reports that read them more than once."""
+    return materialize(decoded_ticks(spark, root))
 
 
 def failures_of(decoded: DataFrame) -> DataFrame:
@@ -71,7 +70,7 @@ def score_tick_prices(ticks: DataFrame, threshold: float = 3.0,
 
 
 def gold_ticks(spark: SparkSession, root: str) -> DataFrame:
-    return score_tick_prices(decoded_ticks(spark, root))
+    return score_tick_prices(stored_ticks(spark, root))
 
 
 # Each report below is a function of decoded ticks: the bronze tick table in
@@ -182,24 +181,24 @@ def tick_late_arrivals_of(ticks: DataFrame) -> DataFrame:
 
 def price_volume_anomalies(spark: SparkSession, root: str, threshold: float = 3.0) -> DataFrame:
     """Z-score outliers of price and of volume per symbol over all hub messages."""
-    return price_volume_anomalies_of(decoded_ticks(spark, root), threshold)
+    return price_volume_anomalies_of(stored_ticks(spark, root), threshold)
 
 
 def iqr_price_anomalies(spark: SparkSession, root: str, k: float = 1.5) -> DataFrame:
     """Exact quartile-fence price outliers per symbol over all hub messages."""
-    return iqr_price_anomalies_of(decoded_ticks(spark, root), k)
+    return iqr_price_anomalies_of(stored_ticks(spark, root), k)
 
 
 def iqr_price_anomalies_approx(spark: SparkSession, root: str, k: float = 1.5,
                                accuracy: int = 10_000) -> DataFrame:
     """Sketched quartile-fence price outliers per symbol over all hub messages."""
-    return iqr_price_anomalies_approx_of(decoded_ticks(spark, root), k, accuracy)
+    return iqr_price_anomalies_approx_of(stored_ticks(spark, root), k, accuracy)
 
 
 def rolling_price_stats(spark: SparkSession, root: str, rows: int = 7,
                         bucket_rows: int = 1_000_000) -> DataFrame:
     """Seven-message moving price statistics per symbol over all hub messages."""
-    return rolling_price_stats_of(decoded_ticks(spark, root), rows, bucket_rows)
+    return rolling_price_stats_of(stored_ticks(spark, root), rows, bucket_rows)
 
 
 def tick_null_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -48,14 +48,17 @@ def current_version(spark: SparkSession, root: str, marker: str = "_SUCCESS") ->
 
 def read_current(spark: SparkSession, root: str, schema: StructType | None = None,
                  fmt: str = "parquet") -> DataFrame | None:
-    """The newest complete version of the table, or None when there is none."""
+    """The newest complete version of the table, or None when there is none.
+
+    Given a schema, the table has exactly its columns.
+    """
     v = current_version(spark, root)
     if v is None:
         return None
     reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(version_path(root, v))
+    if schema is None:
+        return reader.load(version_path(root, v))
+    return reader.schema(schema).load(version_path(root, v)).select(*schema.fieldNames())
 
 
 def write_version(df: DataFrame, root: str, fmt: str = "parquet",

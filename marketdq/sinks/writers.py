@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketdq.sinks.versioned import write_version
 
@@ -22,26 +23,16 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
      .partitionBy(*partition_by).save(path))
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  fmt: str = "parquet") -> None:
-    """Replace the whole table at `path` with `df`, rebalanced on any partition columns."""
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
-    writer = df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-
-
 def compact(df: DataFrame, root: str, max_records_per_file: int,
             partition_by: list[str] | None = None, fmt: str = "parquet") -> int:
     """Rewrite the rows of `df` into few files as a new version of `root`.
 
     Rows are rebalanced across tasks (by `partition_by` when given, which
     keeps each partition's rows together) and each file holds at most
-    `max_records_per_file` rows. Values are copied unchanged. Returns the
+    `max_records_per_file` rows. Values are copied unchanged: folders are named after copies of the
+    partitioning columns, `by_<column>`, as a folder name cannot tell empty text from NULL. Returns the
     new version number; readers switch to it only once it is complete.
     """
-    balanced = df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
-    return write_version(balanced, root, fmt=fmt, partition_by=partition_by,
+    copies = {f"by_{c}": F.col(c) for c in partition_by or []}
+    return write_version(df.withColumns(copies).hint("rebalance", *copies), root, fmt=fmt, partition_by=list(copies),
                          max_records_per_file=max_records_per_file)

@@ -140,6 +140,6 @@ def test_stray_quotes_and_very_long_quoted_fields(spark):
     """Lines made up for the test."""
     from marketdq.operators.csv_parse import split_fields
 
-    lines = ['a,5" note', '"a,b",c', 'x,"' + '""' * 200_000 + '",y']
+    lines = ['a\x01b,5" note', '"a,b",c', 'x,"' + '""' * 200_000 + '",y']
     got = [r.f for r in spark.createDataFrame([(x,) for x in lines], "line string").select(split_fields("line").alias("f")).collect()]
-    assert got[:2] == [["a", '5" note'], ['"a,b"', "c"]] and len(got[2]) == 3
+    assert got[:2] == [["a\x01b", '5" note'], ['"a,b"', "c"]] and len(got[2]) == 3

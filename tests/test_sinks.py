@@ -74,3 +74,10 @@ def test_stream_sink_compaction_reads_each_row_once(spark):
     got = read_compacted(spark, sink, out, schema).collect()
     assert sorted(r.id for r in got) == list(range(160))
     assert sum(1 for r in got if isinstance(r.v, float) and math.isnan(r.v)) == len(range(0, 160, 7))
+
+
+def test_compaction_by_a_text_column_keeps_empty_text_apart_from_null(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="marketdq-compact-"), "t")
+    rows = spark.createDataFrame([("", 1), (None, 2), ("a b/c", 3)], "source string, n int")
+    compact(rows, table, max_records_per_file=10, partition_by=["source"])
+    assert sorted(map(tuple, read_current(spark, table, rows.schema).collect()), key=str) == [("", 1), ("a b/c", 3), (None, 2)]
