@@ -114,10 +114,26 @@ def decode_tokens(frame: DataFrame, rank_file: str | None = None, ids: str = "to
     return frame.withColumn(decoded, decode_column(frame.sparkSession, F.col(ids), rank_file or default_ranks()))
 
 
+def code_texts(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
+    """Add token_ids, the token ids of each whole text, and decoded, the bytes that these stand for.
+
+    One worker does both with one encoder, so a task holds the rank table once.
+    """
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file or default_ranks()))
+
+    @F.pandas_udf("token_ids array<int>, decoded binary")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        coder = encoder(ranks.value)
+        ids = texts.map(coder.encode)
+        return pd.DataFrame({"token_ids": ids, "decoded": ids.map(coder.decode)})
+
+    coded = encode.asNondeterministic()("text")
+    return docs.withColumn("_coded", coded).withColumns({c: F.col(f"_coded.{c}") for c in ("token_ids", "decoded")}).drop("_coded")
+
+
 def round_trip_digests(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Per document: token count, digest of the ids and digest of the decoded bytes."""
-    coded = decode_tokens(encode_texts(docs.select("doc_id", "text"), rank_file), rank_file)
-    return coded.select(
+    return code_texts(docs.select("doc_id", "text"), rank_file).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

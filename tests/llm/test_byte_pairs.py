@@ -42,6 +42,12 @@ def test_digests_of_rows(spark):
     assert got == sorted(want, key=str)
 
 
+def test_separate_encoding_and_decoding(spark):
+    docs = spark.createDataFrame([(1, "one  twö"), (2, None)], "doc_id long, text string")
+    steps = byte_pairs.decode_tokens(byte_pairs.encode_texts(docs)).select("doc_id", "token_ids", "decoded")
+    assert steps.collect() == byte_pairs.code_texts(docs).select(steps.columns).collect()
+
+
 def test_empty_table(spark):
     assert byte_pairs.round_trip_digests(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
