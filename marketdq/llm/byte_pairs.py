@@ -10,9 +10,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Unicode's White_Space characters, which \s means in the pattern above.
@@ -21,6 +24,7 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CUT = re.compile(f"(?<=[^{WHITE}])(?=[{WHITE}])")
 LONG_SPACE = re.compile(f"[{WHITE}]{{10000,}}")
 PIECE_LENGTH = 50_000
+SLICE_BYTES = 1 << 20
 
 
 def pieces(text: str) -> Iterator[tuple[str, bool]]:
@@ -117,18 +121,29 @@ def decode_tokens(frame: DataFrame, rank_file: str | None = None, ids: str = "to
 def code_texts(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Add token_ids, the token ids of each whole text, and decoded, the bytes that these stand for.
 
-    One worker does both with one encoder, so a task holds the rank table once.
+    One worker does both with one encoder, so a task holds the rank table once. Rows leave it in runs of about
+    SLICE_BYTES of text, so it never holds the ids of a whole batch.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file or default_ranks()))
+    kept = [c for c in docs.columns if c not in ("token_ids", "decoded")]
 
-    @F.pandas_udf("token_ids array<int>, decoded binary")
-    def encode(texts: pd.Series) -> pd.DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(ranks.value)
-        ids = texts.map(coder.encode)
-        return pd.DataFrame({"token_ids": ids, "decoded": ids.map(coder.decode)})
-
-    coded = encode.asNondeterministic()("text")
-    return docs.withColumn("_coded", coded).withColumns({c: F.col(f"_coded.{c}") for c in ("token_ids", "decoded")}).drop("_coded")
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+            run = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+            edges = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(run)]
+            for first, end in zip(edges, edges[1:]):
+                rows = batch.slice(first, end - first)
+                ids = [coder.encode(text.as_py()) for text in rows.column("text")]
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                coded = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+                decoded = pa.array([coder.decode(i) for i in ids], pa.binary())
+                yield pa.record_batch([*rows.columns, coded, decoded], names=[*kept, "token_ids", "decoded"])
+
+    schema = T.StructType([*docs.select(kept).schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("decoded", T.BinaryType())])
+    return docs.select(kept).mapInArrow(encode, schema)
 
 
 def round_trip_digests(docs: DataFrame, rank_file: str | None = None) -> DataFrame:

@@ -43,7 +43,7 @@ def test_digests_of_rows(spark):
 
 
 def test_separate_encoding_and_decoding(spark):
-    docs = spark.createDataFrame([(1, "one  twö"), (2, None)], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "one  twö"), (2, None), (3, "x" * 3_000_000), (4, ""), (5, "end")], "doc_id long, text string")
     steps = byte_pairs.decode_tokens(byte_pairs.encode_texts(docs)).select("doc_id", "token_ids", "decoded")
     assert steps.collect() == byte_pairs.code_texts(docs).select(steps.columns).collect()
 
@@ -55,4 +55,4 @@ def test_empty_table(spark):
 def test_encoder_runs_once_per_text(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     plan = byte_pairs.round_trip_digests(docs)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("encode(") == 1
+    assert plan.count("encode(") == 1 and plan.count("MapInArrow") == 1
