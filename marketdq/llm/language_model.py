@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -15,26 +16,31 @@ from marketdq.llm.quality import in_fold
 from marketdq.llm.text import blocks, mix, words
 from marketdq.operators.sizing import materialize
 
-HEAD_WORDS = 1_000_000
-FILTER_MB = 128
+HEAD_WORDS = 1 << 18
+BLOCK_MB = 128
 SEGMENT_BYTES = 1 << 20
 BITS_PER_KEY = 12
 PROBES = 4
-PAIR_WEIGHT = 0.1
+PAIR_WEIGHT = 0.3
+# Pairs are kept by the first bits of the hash of their first word, its part.
+PARTS = 1 << 12
+PART_SHIFT = 52
 END = np.uint64(0x5DEECE66D1234567)
 
 
 def tokens(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes of each text followed by one end mark; the texts they belong to; pair hashes.
 
-    A pair is a word, or the end, with the word before it. The first of a text has none: 0.
+    A pair is a word, or the end, with the word before it, whose part its hash begins with. The first
+    of a text has none: 0.
     """
     _, _, owner, hashes = words(offsets, data)
     n = len(offsets) - 1
     at = np.searchsorted(owner, np.arange(n), side="right")
     hashes, owner = np.insert(hashes, at, END), np.insert(owner, at, np.arange(n))
     pairs = np.zeros(len(hashes), np.uint64)
-    pairs[1:] = mix(hashes[:-1] * np.uint64(3) + (hashes[1:] ^ (hashes[1:] >> np.uint64(31)))) | np.uint64(1)
+    both = mix(hashes[:-1] * np.uint64(3) + (hashes[1:] ^ (hashes[1:] >> np.uint64(31)))) | np.uint64(PARTS)
+    pairs[1:] = (hashes[:-1] >> np.uint64(PART_SHIFT) << np.uint64(PART_SHIFT)) | (both >> np.uint64(64 - PART_SHIFT))
     pairs[np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))] = 0
     return hashes, owner, pairs
 
@@ -104,17 +110,20 @@ def build_filter(pairs: DataFrame, segments: int) -> np.ndarray:
 
 
 @dataclass
-class Model:
-    """Counts of frequent words, the filter of pairs, and the sizes of the training text."""
+class Block:
+    """All that was counted after the words of some parts: the words' counts and the filter of their pairs."""
 
+    first: int
+    last: int
     words: np.ndarray
     counts: np.ndarray
     pairs: np.ndarray
-    total: int
-    distinct: int
 
     def pair_counts(self, keys: np.ndarray) -> np.ndarray:
-        """Quantised counts: a pair's level is found by probing level after level until a bit is missing."""
+        """Quantised counts: a pair's level is found by probing level after level until a bit is missing.
+
+        The least count of the level is taken, so the pairs after a word never add up to more than its own count.
+        """
         found, left, level = np.zeros(len(keys)), np.flatnonzero(keys), 1
         while len(left):
             segment, places = positions(keys[left], level, len(self.pairs))
@@ -123,95 +132,148 @@ class Model:
                 byte = self.pairs[segment, places[:, k] >> np.uint64(3)]
                 hit &= (byte >> (7 - (places[:, k] & np.uint64(7))).astype(np.uint8)) & 1 == 1
             left = left[hit]
-            found[left] = 1.5 * 2.0 ** (level - 1) if level > 1 else 1
+            found[left] = 2.0 ** (level - 1)
             level += 1
         return found
 
 
-def least_count(counts: DataFrame, order: int, most: int) -> int:
-    """The smallest power of two such that at most `most` keys of the order occur so often."""
-    level = F.floor(F.log2("n") + 1e-9)
-    sizes = counts.where(F.col("order") == order).groupBy(level.alias("level")).count().collect()
-    kept, least = 0, 62
-    for row in sorted(sizes, key=lambda r: -r.level):
-        kept += row["count"]
-        if kept > most:
-            return 1 << least
-        least = row.level
-    return 1
+def look_up(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The counts of the wanted keys, 0 for those not among the sorted `keys`."""
+    if not len(keys):
+        return np.zeros(len(wanted))
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, counts[at], 0).astype(float)
 
 
-def fit(counts: DataFrame, head_words: int = HEAD_WORDS, filter_mb: int = FILTER_MB) -> Model:
-    """Put the counts of all training text into a model of bounded size.
+def word_counts(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and counts of words, packed in the tasks so that the driver holds plain arrays only."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, n = (batch.column(c).to_numpy(zero_copy_only=False) for c in range(2))
+            yield pa.record_batch({"keys": [keys.astype(np.int64).tobytes()], "n": [n.astype(np.int64).tobytes()]})
 
-    The filter holds pairs from one occurrence on and grows with their number up to `filter_mb`.
-    A corpus with more pairs than that keeps the more frequent ones. Likewise at most `head_words` words are held, the most frequent.
-    """
-    total, distinct = counts.where("order = 1").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = counts.where(f"order = 1 and n >= {least_count(counts, 1, head_words)}").select("key", "n").toPandas()
-    keys = head.key.to_numpy(np.int64).view(np.uint64)
+    packed = rows.select("key", "n").mapInArrow(pack, "keys binary, n binary").collect()
+    keys = np.frombuffer(b"".join(r["keys"] for r in packed), np.uint64)
+    counts = np.frombuffer(b"".join(r["n"] for r in packed), np.int64)
     order = np.argsort(keys)
-    room = filter_mb * (1 << 20) * 8 // BITS_PER_KEY
-    pairs = counts.where(f"order = 2 and n >= {least_count(counts, 2, room // 2)}")
-    needed = pairs.agg(F.sum(F.floor(F.log2("n") + 1e-9) + 1)).first()[0] or 0
-    segments = min(filter_mb, int(needed * BITS_PER_KEY // (SEGMENT_BYTES * 8)) + 1)
-    return Model(keys[order], head.n.to_numpy(float)[order], build_filter(pairs, segments), total, distinct)
+    return keys[order], counts[order]
 
 
-def score_texts(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
-    """Per document: n_tokens, n_known, base_score and score, with every word's exact count.
+def block_edges(sizes: dict[int, tuple[int, int]], block_mb: int) -> list[tuple[int, int, int]]:
+    """Cut the parts into runs of at most `block_mb`, with the filter segments that each needs.
 
-    A word's probability is (c + 1) / (N + V + 1). The model mixes it with the share of the word among
-    those after its predecessor, where the filter knows the pair and the predecessor is held. The
-    counts of words beyond those held by the model are joined, so they are exact as well.
+    `sizes` gives the number of words and of filter entries of each part. A part that is larger is a run of its own.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        size = model.total + model.distinct + 1
-        held = np.append(model.words, np.uint64(np.iinfo(np.uint64).max))
-        held_counts = np.append(model.counts, 0.0)
-        for batch in batches:
-            for first, offsets, data in blocks(batch.column(1)):
-                n = len(offsets) - 1
-                hashes, owner, pairs = tokens(offsets, data)
-                at = np.searchsorted(model.words, hashes)
-                count = np.where(held[at] == hashes, held_counts[at], 0)
-                before = np.append(0, count[:-1])
-                pair = model.pair_counts(np.where(before > 0, pairs, 0).astype(np.uint64))
-                known, plain = count > 0, (count + 1) / size
-                share = np.minimum(pair, before) / np.maximum(before, 1)
-                mixed = np.where(pairs == 0, plain, (1 - PAIR_WEIGHT) * plain + PAIR_WEIGHT * share)
-                # Words not held wait for their counts, unless the pair already decides the mixture.
-                alone = ~known & (share == 0)
-                sums = lambda x: np.bincount(owner, weights=x, minlength=n)
-                rare = np.flatnonzero(~known)
-                cuts = np.searchsorted(owner[rare], np.arange(n + 1)).astype(np.int32)
-                waiting = lambda x: pa.ListArray.from_arrays(pa.array(cuts), pa.array(x))
-                weight = np.where(pairs == 0, 0.0, np.log10(1 - PAIR_WEIGHT))
-                yield pa.record_batch({
-                    "doc_id": batch.column(0).slice(first, n), "n_tokens": np.bincount(owner, minlength=n),
-                    "known": np.bincount(owner, weights=known, minlength=n).astype(np.int64),
-                    "base": sums(np.where(known, np.log10(plain), 0)),
-                    "mixed": sums(np.where(alone, weight, np.log10(mixed))),
-                    "rare": waiting(hashes[rare].view(np.int64)), "alone": waiting(alone[rare])})
-
+    edges, first, words, entries = [], 0, 0, 0
+    size = lambda w, e: 16 * w + e * BITS_PER_KEY / 8
+    segments = lambda e: int(e * BITS_PER_KEY // (SEGMENT_BYTES * 8)) + 1
+    for part in range(PARTS):
+        w, e = sizes.get(part, (0, 0))
+        if part > first and size(words + w, entries + e) > block_mb * (1 << 20):
+            edges.append((first, part, segments(entries)))
+            first, words, entries = part, 0, 0
+        words, entries = words + w, entries + e
+    return [*edges, (first, PARTS, segments(entries))]
+
+
+def model_blocks(counts: DataFrame, block_mb: int = BLOCK_MB) -> Iterator[Block]:
+    """The counts of all training text in blocks of bounded size, as many as they need, one at a time."""
+    part = F.shiftrightunsigned("key", PART_SHIFT)
+    entries = F.when(F.col("order") == 2, F.floor(F.log2("n") + 1e-9) + 1)
+    sizes = counts.groupBy(part.alias("part")).agg(F.count_if(F.col("order") == 1).alias("words"), F.coalesce(F.sum(entries), F.lit(0)).alias("entries"))
+    for first, last, segments in block_edges({r.part: (r.words, r.entries) for r in sizes.collect()}, block_mb):
+        own = counts.where((part >= first) & (part < last))
+        yield Block(first, last, *word_counts(own.where("order = 1")), build_filter(own.where("order = 2"), segments))
+
+
+def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most `most` words with their counts, the most frequent ones."""
+    level = F.floor(F.log2("n") + 1e-9)
+    words = counts.where("order = 1")
+    held, least = 0, 1 << 62
+    for row in sorted(words.groupBy(level.alias("level")).count().collect(), key=lambda r: -r.level):
+        held += row["count"]
+        if held > most:
+            break
+        least = 1 << row.level
+    return word_counts(words.where(F.col("n") >= least))
+
+
+def score_texts(docs: DataFrame, counts: DataFrame, head_words: int = HEAD_WORDS, block_mb: int = BLOCK_MB) -> DataFrame:
+    """Per document: n_tokens, n_known, train_tokens, base_score and score.
+
+    A word's own probability is (c + 1) / (N + V + 1). After a word that the training text knows, the model gives
+    PAIR_WEIGHT times the share of the pair among all that followed that word, if the filter knows the pair, and
+    else 1 - PAIR_WEIGHT times the word's own probability. So the probabilities after each word add up to at most 1, but for
+    the filter's rare false hits.
+
+    The blocks of the model are broadcast and probed one after the other. Each token belongs to the block of the
+    word before it, so the blocks' sums add up to the score, however many there are. The counts of the
+    `head_words` most frequent words are broadcast too; those of others are joined, with the same result.
+    """
+    spark = docs.sparkSession
+    total, distinct = counts.where("order = 1").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    size = total + distinct + 1
+    head = spark.sparkContext.broadcast(frequent_words(counts, head_words))
     kind = dict(docs.dtypes)["doc_id"]
-    scored = materialize(docs.select("doc_id", "text").mapInArrow(
-        score, f"doc_id {kind}, n_tokens long, known long, base double, mixed double, rare array<long>, alone array<boolean>")
-        .withColumn("row", F.monotonically_increasing_id()))
-    waiting = scored.select("row", F.explode(F.arrays_zip("rare", "alone")).alias("x"))
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
+
+    def scorer(shared):
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            block = shared.value
+            for batch in batches:
+                for first, offsets, data in blocks(batch.column(1)):
+                    n = len(offsets) - 1
+                    hashes, owner, pairs = tokens(offsets, data)
+                    part = pairs >> np.uint64(PART_SHIFT)
+                    # The first token of a text has no word before it and counts in the first block.
+                    mine = np.where(pairs == 0, block.first == 0, (part >= block.first) & (part < block.last))
+                    before = look_up(block.words, block.counts, np.append(np.uint64(0), hashes[:-1])[mine])
+                    hashes, owner, pairs = hashes[mine], owner[mine], pairs[mine]
+                    before[pairs == 0] = 0
+                    share = np.minimum(block.pair_counts(np.where(before > 0, pairs, np.uint64(0))), before) / np.maximum(before, 1)
+                    count = look_up(*head.value, hashes)
+                    known, paired = count > 0, share > 0
+                    own = np.where(known, np.log10((count + 1) / size), 0)
+                    left = np.where(before > 0, np.log10(1 - PAIR_WEIGHT), 0)
+                    mixed = np.where(paired, np.log10(PAIR_WEIGHT * np.where(paired, share, 1)), left + own)
+                    rare = np.flatnonzero(~known)
+                    cuts = np.searchsorted(owner[rare], np.arange(n + 1)).astype(np.int32)
+                    waiting = lambda x: pa.ListArray.from_arrays(pa.array(cuts), pa.array(x))
+                    sums = lambda x: np.bincount(owner, weights=x, minlength=n)
+                    yield pa.record_batch({
+                        "doc_id": batch.column(0).slice(first, n), "digest": batch.column(2).slice(first, n),
+                        "n_tokens": np.bincount(owner, minlength=n), "known": sums(known).astype(np.int64),
+                        "base": sums(own), "mixed": sums(mixed),
+                        "rare": waiting(hashes[rare].view(np.int64)), "alone": waiting(~paired[rare])})
+        return score
+
+    schema = f"doc_id {kind}, digest long, n_tokens long, known long, base double, mixed double, rare array<long>, alone array<boolean>"
+    parts = []
+    for block in model_blocks(counts, block_mb):
+        shared = spark.sparkContext.broadcast(block)
+        parts.append(materialize(texts.mapInArrow(scorer(shared), schema).withColumn("row", F.monotonically_increasing_id())
+                                 .withColumn("block", F.lit(len(parts)))))
+        shared.destroy()
+    scored = reduce(DataFrame.unionAll, parts)
+    waiting = scored.select("block", "row", F.explode(F.arrays_zip("rare", "alone")).alias("x"))
     c = F.coalesce("n", F.lit(0))
-    log = F.log10((c + 1) / F.lit(float(model.total + model.distinct + 1)))
-    later = (waiting.select("row", F.col("x.rare").alias("key"), "x.alone")
+    log = F.log10((c + 1) / F.lit(float(size)))
+    later = (waiting.select("block", "row", F.col("x.rare").alias("key"), "x.alone")
              .join(counts.where("order = 1").select("key", "n"), "key", "left")
-             .groupBy("row").agg(F.sum((c > 0).cast("long")).alias("more_known"), F.sum(log).alias("more_base"),
-                                 F.sum(F.when(F.col("alone"), log)).alias("more_mixed")))
+             .groupBy("block", "row").agg(F.sum((c > 0).cast("long")).alias("more_known"), F.sum(log).alias("more_base"),
+                                          F.sum(F.when(F.col("alone"), log)).alias("more_mixed")))
     add = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-    return scored.join(later, "row", "left").select(
-        "doc_id", "n_tokens", add("known", "more_known").alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
+    whole = scored.join(later, ["block", "row"], "left").select(
+        "doc_id", "digest", "block", "n_tokens", add("known", "more_known").alias("n_known"),
         add("base", "more_base").alias("base_score"), add("mixed", "more_mixed").alias("score"))
+    sums = ("n_tokens", "n_known", "base_score", "score")
+    if len(parts) > 1:
+        # Rows with the same id and text have the same sums, so they are added up together and shared out again.
+        copies = F.count_if(F.col("block") == 0)
+        whole = (whole.groupBy("doc_id", "digest").agg(copies.alias("copies"), *[(F.sum(c) / copies).alias(c) for c in sums])
+                 .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
+    return whole.select("doc_id", *[F.round(c).cast("long").alias(c) for c in sums[:2]], F.lit(total).cast("long").alias("train_tokens"), *sums[2:])
 
 
 def text_probabilities(docs: DataFrame) -> DataFrame:
@@ -221,5 +283,5 @@ def text_probabilities(docs: DataFrame) -> DataFrame:
     """
     held = in_fold(F.col("doc_id"), 7, 2)
     counts = materialize(count_tokens(docs.where(~held)))
-    scored = score_texts(docs, counts, fit(counts))
+    scored = score_texts(docs, counts)
     return scored.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -28,15 +28,43 @@ def check(docs, got):
     assert all(r.score < 0 for r in got)
 
 
-@pytest.mark.parametrize("head", [language_model.HEAD_WORDS, 100])
-def test_corpus_documents(spark, head, monkeypatch):
-    monkeypatch.setattr(language_model.fit, "__defaults__", (head, language_model.FILTER_MB))
+def plain_scores(docs):
+    """The model's formula with exact counts, each pair rounded down to a power of two."""
+    learnt = [words(t) for i, t in docs if i is None or zlib.crc32(str(i).encode()) % 7 != 2]
+    single, pairs = Counter(w for t in learnt for w in t), Counter(p for t in learnt for p in zip(t, t[1:]))
+    size = sum(single.values()) + len(single) + 1
+    weight = language_model.PAIR_WEIGHT
+
+    def probability(before, word):
+        own = (single[word] + 1) / size
+        if before is None or not single[before]:
+            return own
+        n = pairs[before, word]
+        return weight * 2 ** (n.bit_length() - 1) / single[before] if n else (1 - weight) * own
+
+    return {i: sum(math.log10(probability(a, b)) for a, b in zip([None, *words(t)], words(t))) for i, t in docs}
+
+
+@pytest.mark.parametrize("head, block_mb", [(language_model.HEAD_WORDS, language_model.BLOCK_MB), (100, 0.25)])
+def test_corpus_documents(spark, head, block_mb, monkeypatch):
+    monkeypatch.setattr(language_model.score_texts, "__defaults__", (head, block_mb))
     table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    docs = [(r.doc_id, r.text) for r in table.collect()]
     got = language_model.text_probabilities(table).collect()
-    check([(r.doc_id, r.text) for r in table.collect()], got)
+    check(docs, got)
     held = [r for r in got if r.held_out]
-    # With only 100 words held, most pairs have no known predecessor and cannot help.
-    assert head == 100 or sum(r.score for r in held) > sum(r.base_score for r in held)
+    assert sum(r.score for r in held) > sum(r.base_score for r in held)
+    # False hits of the filter make a few unknown pairs likelier.
+    want = plain_scores(docs)
+    off = [abs(r.score - want[r.doc_id]) / r.n_tokens for r in got]
+    assert sum(off) / len(off) < 0.02 and sum(r.score for r in got) == pytest.approx(sum(want.values()), rel=0.01)
+
+
+def test_blocks_hold_every_part_once():
+    sizes = {3: (10, 100), 4: (1 << 20, 0), 9: (5, 1 << 20), 4095: (1, 1)}
+    edges = language_model.block_edges(sizes, 1)
+    assert [e[0] for e in edges[1:]] == [e[1] for e in edges[:-1]] and edges[0][0] == 0 and edges[-1][1] == 4096
+    assert len(edges) > 2 and language_model.block_edges({}, 1) == [(0, 4096, 1)]
 
 
 def test_pairs_seen_once_count(spark):
