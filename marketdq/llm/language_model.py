@@ -101,17 +101,20 @@ def build_filter(pairs: DataFrame, segments: int) -> np.ndarray:
         return pd.DataFrame({"segment": [rows.segment.iloc[0]], "bits": [np.packbits(bits).tobytes()]})
 
     segment = F.pmod(F.shiftrightunsigned("key", 8), F.lit(segments))
-    parts = (pairs.select("key", "n", segment.alias("segment")).groupBy("segment")
-             .applyInPandas(fill, "segment long, bits binary").toPandas())
+    parts = materialize(pairs.select("key", "n", segment.alias("segment")).groupBy("segment")
+                        .applyInPandas(fill, "segment long, bits binary"))
     out = np.zeros((segments, SEGMENT_BYTES), np.uint8)
-    for part in parts.itertuples():
+    for part in parts.toLocalIterator():  # written first, so that the driver takes in one file at a time
         out[part.segment] = np.frombuffer(part.bits, np.uint8)
     return out
 
 
 @dataclass
 class Block:
-    """All that was counted after the words of some parts: the words' counts and the filter of their pairs."""
+    """All that was counted after the words of some parts: the filter of pairs, and how often each first word occurs.
+
+    Words that occur once are left out. As most do, this keeps blocks small; a word not found counts as one of them.
+    """
 
     first: int
     last: int
@@ -180,10 +183,10 @@ def model_blocks(counts: DataFrame, block_mb: int = BLOCK_MB) -> Iterator[Block]
     """The counts of all training text in blocks of bounded size, as many as they need, one at a time."""
     part = F.shiftrightunsigned("key", PART_SHIFT)
     entries = F.when(F.col("order") == 2, F.floor(F.log2("n") + 1e-9) + 1)
-    sizes = counts.groupBy(part.alias("part")).agg(F.count_if(F.col("order") == 1).alias("words"), F.coalesce(F.sum(entries), F.lit(0)).alias("entries"))
+    sizes = counts.groupBy(part.alias("part")).agg(F.count_if(F.expr("order = 1 and n > 1")).alias("words"), F.coalesce(F.sum(entries), F.lit(0)).alias("entries"))
     for first, last, segments in block_edges({r.part: (r.words, r.entries) for r in sizes.collect()}, block_mb):
         own = counts.where((part >= first) & (part < last))
-        yield Block(first, last, *word_counts(own.where("order = 1")), build_filter(own.where("order = 2"), segments))
+        yield Block(first, last, *word_counts(own.where("order = 1 and n > 1")), build_filter(own.where("order = 2"), segments))
 
 
 def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -202,8 +205,7 @@ def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
 def score_texts(docs: DataFrame, counts: DataFrame, head_words: int = HEAD_WORDS, block_mb: int = BLOCK_MB) -> DataFrame:
     """Per document: n_tokens, n_known, train_tokens, base_score and score.
 
-    A word's own probability is (c + 1) / (N + V + 1). After a word that the training text knows, the model gives
-    PAIR_WEIGHT times the share of the pair among all that followed that word, if the filter knows the pair, and
+    A word's own probability is (c + 1) / (N + V + 1). After another word, the model gives PAIR_WEIGHT times the share of the pair among all that followed that word, if the filter knows the pair, and
     else 1 - PAIR_WEIGHT times the word's own probability. So the probabilities after each word add up to at most 1, but for
     the filter's rare false hits.
 
@@ -228,14 +230,13 @@ def score_texts(docs: DataFrame, counts: DataFrame, head_words: int = HEAD_WORDS
                     part = pairs >> np.uint64(PART_SHIFT)
                     # The first token of a text has no word before it and counts in the first block.
                     mine = np.where(pairs == 0, block.first == 0, (part >= block.first) & (part < block.last))
-                    before = look_up(block.words, block.counts, np.append(np.uint64(0), hashes[:-1])[mine])
+                    before = np.maximum(look_up(block.words, block.counts, np.append(np.uint64(0), hashes[:-1])[mine]), 1)
                     hashes, owner, pairs = hashes[mine], owner[mine], pairs[mine]
-                    before[pairs == 0] = 0
-                    share = np.minimum(block.pair_counts(np.where(before > 0, pairs, np.uint64(0))), before) / np.maximum(before, 1)
+                    share = np.minimum(block.pair_counts(pairs), before) / before
                     count = look_up(*head.value, hashes)
                     known, paired = count > 0, share > 0
                     own = np.where(known, np.log10((count + 1) / size), 0)
-                    left = np.where(before > 0, np.log10(1 - PAIR_WEIGHT), 0)
+                    left = np.where(pairs != 0, np.log10(1 - PAIR_WEIGHT), 0)
                     mixed = np.where(paired, np.log10(PAIR_WEIGHT * np.where(paired, share, 1)), left + own)
                     rare = np.flatnonzero(~known)
                     cuts = np.searchsorted(owner[rare], np.arange(n + 1)).astype(np.int32)

@@ -37,7 +37,7 @@ def plain_scores(docs):
 
     def probability(before, word):
         own = (single[word] + 1) / size
-        if before is None or not single[before]:
+        if before is None:
             return own
         n = pairs[before, word]
         return weight * 2 ** (n.bit_length() - 1) / single[before] if n else (1 - weight) * own
