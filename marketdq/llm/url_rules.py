@@ -46,11 +46,14 @@ def match_rules(addresses: DataFrame, rules: DataFrame, key: str) -> DataFrame:
 
     Returns `key`, rule and rule_verdict for rows with a rule. Each address meets only the rules of
     its own host and parent domains, by an equi-join, so the rule table may be large. Of equally
-    long rules the one with the longer host wins, then allow.
+    long rules the one with the longer host wins, then allow. Parent domains go up to as many labels
+    as the longest rule has, so hosts of very many labels cost no more than others.
     """
     labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    most = rules.agg(F.max(F.size(F.split("rule_host", r"\.")))).first()[0] or 1
+    ending = F.slice(F.reverse(labels), 1, most)
+    suffixes = F.transform(F.sequence(F.lit(1), F.size(ending)),
+                           lambda n: F.array_join(F.reverse(F.slice(ending, 1, n)), "."))
     fits = (addresses.select(key, "path", F.explode(suffixes).alias("rule_host"))
             .join(rules, "rule_host").where(F.startswith(F.col("path"), F.col("rule_path"))))
     length = F.length("rule_host") + F.length("rule_path")
@@ -72,10 +75,21 @@ def normalised(url: Column) -> Column:
     return F.concat(F.lit("://"), host, path, F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise(""))
 
 
+def completed(target: Column, url: Column) -> Column:
+    """The address a page links to, completed by the page's own; NULL for an empty target or one that is no web address."""
+    scheme = F.substring_index(url, "://", 1)
+    site = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+    folder = F.regexp_extract(url_path(url), r"(?s)^(.*/)", 1)
+    return (F.when(target.contains("://"), target).when((target == "") | target.startswith("#") | target.rlike(r"^[A-Za-z][\w+.-]*:"), F.lit(None))
+            .when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
+            .when(target.startswith("/"), F.concat(site, target))
+            .otherwise(F.concat(site, F.when(folder == "", F.lit("/")).otherwise(folder), target)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Pairs (a, b) of addresses of the same page: redirects, declared canonical links and variants."""
     declared = F.array(F.regexp_extract("html", LINK_TAG, 1), F.regexp_extract("html", REFRESH_TAG, 1))
-    absolute = F.filter(declared, lambda u: u.contains("://"))
+    absolute = F.filter(F.transform(declared, lambda u: completed(u, F.col("url"))), lambda u: u.isNotNull())
     known = pages.where(F.col("url").contains("://"))
     return known.select(F.col("url").alias("a"),
                         F.explode(F.concat(F.array(normalised(F.col("url"))),

@@ -34,6 +34,20 @@ def test_aliases_share_a_block_and_an_allow_outranks_it(spark):
     assert verdicts == ["block", "block", "block", "allow", "allow", "allow", "block"] + ["block"] * 30
 
 
+def test_relative_targets_belong_to_the_page(spark):
+    link = '<link rel="canonical" href="%s">'
+    pages = [("http://a.net/x", link % "/fr/1"), ("http://a.net/fr/", link % "y"), ("http://b.net/fr2/z", link % "../fr/1"),
+             ("http://c.org/x", link % "//a.net/es/"), ("http://d.net/", link % "es/1"), ("http://e.net/x", link % "mailto:a@b.net/fr/"),
+             ("http://f.net/x", link % "#top"), ("http://g.net", link % "fr/")]
+    verdicts = [v for *_, v in judge(spark, pages, url_rules.DEFAULT_RULES)]
+    assert verdicts == ["block", "block", "allow", "block", "block", "allow", "allow", "block"]
+
+
+def test_host_of_very_many_labels(spark):
+    host = "a." * 40_000 + "example.com"
+    assert judge(spark, [(f"http://{host}/en/", "")], url_rules.DEFAULT_RULES) == [(host, "/en/", "example.com/en/", "block")]
+
+
 def test_no_pages(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert url_rules.judge_pages(pages, url_rules.rule_table(spark, url_rules.DEFAULT_RULES)).count() == 0
