@@ -9,6 +9,7 @@ further, small ones are compared exhaustively, and many trees make a miss unlike
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,9 @@ from marketdq.operators.sizing import join_small, materialize
 
 TREES, DEPTH = 10, 4
 NODE_ROWS = 128
+# Full sets are compared in parts of at most so many documents and about so many shingles.
+PART_ROWS, PART_SHINGLES = 256, 1 << 21
+COLUMNS = 4096
 # A pair at the threshold shares fewer than half of its minwise shingles about once in a million.
 LEAST_AGREEMENT = 0.5
 FACTORS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
@@ -54,21 +58,29 @@ def agreement(a: str, b: str):
     return F.aggregate(same, F.lit(0), lambda s, x: s + x) / F.lit(float(TREES * DEPTH))
 
 
-def confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
-    """The pairs (a, b) of set digests whose full shingle sets are similar enough.
+def texts_of(digests: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """digest and text of one document for each of the given set digests.
 
-    Only the texts of paired documents are fetched, once for each different set.
+    An id used for several texts fetches them all, so the digest of each text's own set must be compared.
     """
+    wanted = digests.join(classes.select("digest", "doc_id"), "digest")
+    return join_small(docs.select("doc_id", "text"), wanted, on=["doc_id"], how="inner").select("digest", "text")
+
+
+def set_digest(shingles: np.ndarray) -> bytes:
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
+def confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """The pairs (a, b) of set digests whose full shingle sets are similar enough."""
     ends = pairs.select(F.col("a").alias("digest")).unionAll(pairs.select(F.col("b").alias("digest"))).distinct()
-    wanted = ends.join(classes.select("digest", "doc_id"), "digest")
-    texts = materialize(join_small(docs.select("doc_id", "text"), wanted, on=["doc_id"], how="inner"))
+    texts = materialize(texts_of(ends, classes, docs))
 
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array, text_a: pa.Array, text_b: pa.Array) -> pa.Array:
         out = []
         for x, y, p, q in zip(shingle_sets(text_a, size), shingle_sets(text_b, size), a.to_pylist(), b.to_pylist()):
-            # An id used for several texts fetches them all; the digests single out the right pair.
-            right = all(hashlib.blake2b(s.tobytes(), digest_size=16).digest() == d for s, d in ((x, p), (y, q)))
+            right = set_digest(x) == p and set_digest(y) == q
             shared = len(np.intersect1d(x, y, assume_unique=True)) if right else 0
             out.append(right and 100 * shared >= round(100 * similarity) * (len(x) + len(y) - shared))
         return pa.array(out, pa.bool_())
@@ -78,8 +90,88 @@ def confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, si
             .where(similar("a", "b", "text_a", "text_b")).select("a", "b").distinct())
 
 
+def joining_links(linked: Callable[[int], np.ndarray], label: np.ndarray) -> list[tuple[int, int]]:
+    """Links that join the same items as all links do, fewer than there are items.
+
+    `linked` gives the items linked with an item; items of one `label` are joined from the start.
+    """
+    label, out = label.copy(), []
+    for i in range(len(label)):
+        others = linked(i)
+        labels, at = np.unique(label[others], return_index=True)
+        new = labels != label[i]
+        out += [(i, j) for j in others[at[new]].tolist()]
+        if new.any():
+            label[np.isin(label, labels)] = label[i]
+    return out
+
+
+def shared_shingles(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each set of `left` has in common with each of `right`, both given by number."""
+    values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    column = np.cumsum(np.append(True, values[1:] != values[:-1])) - 1
+    common = np.bincount(column) > 1
+    owner, column = owner[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    total, width = np.zeros((len(left), len(right)), np.int64), min(COLUMNS, int(common.sum()))
+    for first in range(0, int(common.sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, (first, first + width)))
+        held = np.zeros((len(sets), width), np.float32)
+        held[owner[part], column[part] - first] = 1
+        total += (held[left] @ held[right].T).astype(np.int64)
+    return total
+
+
+def in_parts(rows: DataFrame) -> DataFrame:
+    """Deal rows over the `parts` of their group, once for each pair of parts (low, high) they are in."""
+    part = F.pmod(F.xxhash64("digest"), F.col("parts")).cast("int")
+    return (rows.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+            .drop("other", "parts"))
+
+
+def links_between_groups(near: DataFrame, members: DataFrame, classes: DataFrame, docs: DataFrame,
+                         size: int, similarity: float) -> DataFrame:
+    """Links (a, b) that join all groups with similar full sets, given the pairs `near` that lead to them.
+
+    What `near` connects is one neighbourhood. Its full sets meet part by part, every pair is compared
+    there, and only links that join two groups leave the task.
+    """
+    hoods = connected_components(near).select(F.col("node").alias("digest"), F.col("component").alias("hood"))
+    placed = materialize(hoods.join(members.select("digest", "component", "n_shingles"), "digest"))
+    parts = (placed.groupBy("hood").agg(F.greatest(F.ceil(F.count("*") / PART_ROWS), F.ceil(F.sum("n_shingles") / PART_SHINGLES))
+                                        .cast("int").alias("parts")))
+
+    @F.arrow_udf("binary")
+    def full_set(digests: pa.Array, texts: pa.Array) -> pa.Array:
+        return pa.array([own.tobytes() if set_digest(own) == digest else None
+                         for own, digest in zip(shingle_sets(texts, size), digests.to_pylist())], pa.binary())
+
+    sets = texts_of(placed.select("digest"), classes, docs).withColumn("shingles", full_set("digest", "text"))
+    sets = sets.where("shingles is not null").drop("text").join(placed.join(parts, "hood").drop("n_shingles"), "digest")
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.to_pandas().drop_duplicates("digest")
+        own = [np.frombuffer(x, np.uint64) for x in rows.shingles]
+        part, digest, n = rows.part.to_numpy(), rows.digest.to_numpy(), np.array(list(map(len, own)))
+        left = np.flatnonzero(part == rows.low.iloc[0])
+        right = np.flatnonzero(part == rows.high.iloc[0])
+        shared = shared_shingles(own, left, right)
+        similar = 100 * shared >= round(100 * similarity) * (n[left][:, None] + n[right] - shared)
+        row = {i: k for k, i in enumerate(left.tolist())}
+        links = joining_links(lambda i: right[similar[row[i]]] if i in row else right[:0], pd.factorize(rows.component)[0])
+        return pa.table({"a": pa.array([digest[i] for i, _ in links], pa.binary()),
+                         "b": pa.array([digest[j] for _, j in links], pa.binary())})
+
+    return in_parts(sets).groupBy("hood", "low", "high").applyInArrow(compare, "a binary, b binary")
+
+
 def branch(members: DataFrame) -> DataFrame:
-    """Pairs of sketches from different groups that meet in a node of some tree and agree enough.
+    """Connect sketches from different groups that meet in a node of some tree and agree enough.
+
+    Returns pairs (a, b) of digests. They connect whatever all such pairs connect, but a node gives
+    fewer of them than it has documents.
 
     `members` has digest, component and minwise. A node passes on to its children, level by level,
     until it has at most NODE_ROWS documents. What is larger at the last level is cut into parts and all pairs of
@@ -102,27 +194,23 @@ def branch(members: DataFrame) -> DataFrame:
         if level == DEPTH - 1 or pending.isEmpty():
             break
     placed = placed.join(members.select("digest", "minwise"), "digest")
-    part = F.pmod(F.xxhash64("digest"), F.col("parts")).cast("int")
-    blocks = (placed.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .select("node", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-                      "part", "digest", "component", "minwise"))
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        sketch = np.stack(rows.minwise)
-        group = pd.factorize(rows.component)[0]
-        part, digest = rows.part.to_numpy(), rows.digest.to_numpy()
-        across = rows.low.iloc[0] != rows.high.iloc[0]
-        a, b = [], []
-        for i in range(len(rows) - 1):
-            rest = slice(i + 1, None)
-            near = (sketch[rest] == sketch[i]).mean(axis=1) >= LEAST_AGREEMENT
-            near &= (group[rest] != group[i]) & (~across | (part[rest] != part[i]))
-            hits = digest[rest][near]
-            a += [min(digest[i], d) for d in hits]
-            b += [max(digest[i], d) for d in hits]
-        return pd.DataFrame({"a": pd.Series(a, dtype=object), "b": pd.Series(b, dtype=object)})
-
-    return blocks.groupBy("node", "low", "high").applyInPandas(compare, "a binary, b binary").distinct()
+
+    def compare(rows: pa.Table) -> pa.Table:
+        digest = rows["digest"].to_pylist()
+        sketch = rows["minwise"].combine_chunks().flatten().to_numpy().reshape(len(digest), -1)
+        group = rows["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+        part = rows["part"].to_numpy()
+        across = rows["low"][0] != rows["high"][0]
+
+        def near(i: int) -> np.ndarray:
+            rest = i + 1 + np.flatnonzero((group[i + 1:] != group[i]) & (~np.bool_(across) | (part[i + 1:] != part[i])))
+            return rest[(sketch[rest] == sketch[i]).mean(axis=1) >= LEAST_AGREEMENT]
+
+        links = joining_links(near, np.arange(len(digest)))
+        return pa.table({"a": pa.array([digest[i] for i, _ in links], pa.binary()),
+                         "b": pa.array([digest[j] for _, j in links], pa.binary())})
+
+    return (in_parts(placed).groupBy("node", "low", "high").applyInArrow(compare, "a binary, b binary").distinct())
 
 
 def near_copy_groups(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -135,12 +223,12 @@ def near_copy_groups(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
 
     Documents with equal sets are one from the start. Each other document is first compared with one
     partner, the first of the nodes it is in, which joins most copies of a large group at once. Only
-    nodes where separate groups still meet are then branched and compared in full. So a group of
-    thousands of near copies does not lead to pairs of all its members.
+    nodes where separate groups still meet are then branched and compared in full, and give only links
+    that join groups. So thousands of near copies do not lead to rows for all their pairs.
     """
     sketched = materialize(sketches(docs, size))
     classes = materialize(sketched.where("digest is not null and doc_id is not null").groupBy("digest")
-                          .agg(F.min("doc_id").alias("doc_id"), F.first("minwise").alias("minwise")))
+                          .agg(F.min("doc_id").alias("doc_id"), F.first("minwise").alias("minwise"), F.first("n_shingles").alias("n_shingles")))
     roots = classes.select("digest", "doc_id", F.posexplode(F.expr(f"transform(sequence(0, {TREES - 1}), "
                            f"t -> minwise[t * {DEPTH}])")).alias("tree", "token"))
     leaders = (roots.groupBy("tree", "token").agg(F.min(F.struct("doc_id", "digest")).alias("leader"), F.count("*").alias("n"))
@@ -156,9 +244,8 @@ def near_copy_groups(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
 
     grouped = connected_components(links).withColumnRenamed("node", "digest")
     members = classes.join(grouped, "digest", "left").select(
-        "digest", F.coalesce("component", "digest").alias("component"), "minwise")
-    pairs = materialize(branch(members))
-    more = confirm(pairs, classes, docs, size, similarity)
+        "digest", F.coalesce("component", "digest").alias("component"), "minwise", "n_shingles")
+    more = links_between_groups(branch(members), members, classes, docs, size, similarity)
     grouped = connected_components(links.unionAll(more)).withColumnRenamed("node", "digest")
     groups = classes.select("digest", "doc_id").join(grouped, "digest", "left").withColumn(
         "component", F.coalesce("component", "digest"))

@@ -5,6 +5,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from marketdq.llm import near_copies
@@ -47,6 +48,7 @@ def test_corpus_documents(spark):
 @pytest.mark.parametrize("node_rows", [128, 5])
 def test_large_groups_chains_and_odd_texts(spark, node_rows, monkeypatch):
     monkeypatch.setattr(near_copies, "NODE_ROWS", node_rows)
+    monkeypatch.setattr(near_copies, "PART_ROWS", node_rows)
     rng = random.Random(4)
     base = [f"w{rng.randrange(10_000)}" for _ in range(150)]
     docs = [(1, ""), (2, None), (3, " \n"), (4, "One two"), (5, "one  TWO"), (6, "one two three"), (7, "x " * 40_000)]
@@ -64,6 +66,19 @@ def test_large_groups_chains_and_odd_texts(spark, node_rows, monkeypatch):
     assert len(got) == len(rows) and {tuple(r) for r in got} == expected(docs, 4)
 
 
+def test_common_shingles_and_joining_links(monkeypatch):
+    monkeypatch.setattr(near_copies, "COLUMNS", 7)
+    rng = random.Random(6)
+    sets = [np.array(sorted(rng.sample(range(60), rng.randrange(1, 40))), np.uint64) for _ in range(20)]
+    left, right = np.arange(0, 9), np.arange(5, 20)
+    shared = near_copies.shared_shingles(sets, left, right)
+    assert shared.tolist() == [[len(set(sets[i]) & set(sets[j])) for j in right] for i in left]
+
+    pairs = {(i, j) for i in range(50) for j in range(i + 1, 50) if (j - i) % 7 == 0}
+    links = near_copies.joining_links(lambda i: np.array([j for a, j in sorted(pairs) if a == i], int), np.arange(50) // 2 * 2)
+    assert set(links) <= pairs and len(links) == 24
+
+
 def test_missing_ids_shared_ids_and_no_rows(spark):
     schema = "doc_id long, text string"
     text = "a b c d e f g h"
