@@ -22,7 +22,8 @@ from marketdq.llm.text import mix, shingle_sets
 from marketdq.operators.sizing import join_small, materialize
 
 TREES, DEPTH = 10, 4
-NODE_ROWS = 128
+# Nodes branch until they have at most so many documents; those that cannot are compared in parts.
+NODE_ROWS, LAST_ROWS = 128, 1024
 # Full sets are compared in parts of at most so many documents and about so many shingles.
 PART_ROWS, PART_SHINGLES = 256, 1 << 21
 COLUMNS = 4096
@@ -90,18 +91,18 @@ def confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, si
             .where(similar("a", "b", "text_a", "text_b")).select("a", "b").distinct())
 
 
-def joining_links(linked: Callable[[int], np.ndarray], label: np.ndarray) -> list[tuple[int, int]]:
+def joining_links(linked: Callable[[int, np.ndarray], np.ndarray], label: np.ndarray) -> list[tuple[int, int]]:
     """Links that join the same items as all links do, fewer than there are items.
 
-    `linked` gives the items linked with an item; items of one `label` are joined from the start.
+    `linked` picks, from the given later items, those linked with an item. Items of one `label` are
+    joined from the start, and joined ones are not asked for again.
     """
     label, out = label.copy(), []
     for i in range(len(label)):
-        others = linked(i)
-        labels, at = np.unique(label[others], return_index=True)
-        new = labels != label[i]
-        out += [(i, j) for j in others[at[new]].tolist()]
-        if new.any():
+        others = linked(i, i + 1 + np.flatnonzero(label[i + 1:] != label[i]))
+        if len(others):
+            labels, at = np.unique(label[others], return_index=True)
+            out += [(i, j) for j in others[at].tolist()]
             label[np.isin(label, labels)] = label[i]
     return out
 
@@ -153,14 +154,20 @@ def links_between_groups(near: DataFrame, members: DataFrame, classes: DataFrame
 
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.to_pandas().drop_duplicates("digest")
+        rows = rows.sort_values("part", key=lambda part: part != rows.low)
         own = [np.frombuffer(x, np.uint64) for x in rows.shingles]
-        part, digest, n = rows.part.to_numpy(), rows.digest.to_numpy(), np.array(list(map(len, own)))
-        left = np.flatnonzero(part == rows.low.iloc[0])
-        right = np.flatnonzero(part == rows.high.iloc[0])
+        digest, n = rows.digest.to_numpy(), np.array(list(map(len, own)))
+        left, right = np.flatnonzero(rows.part == rows.low), np.flatnonzero(rows.part == rows.high)
         shared = shared_shingles(own, left, right)
         similar = 100 * shared >= round(100 * similarity) * (n[left][:, None] + n[right] - shared)
-        row = {i: k for k, i in enumerate(left.tolist())}
-        links = joining_links(lambda i: right[similar[row[i]]] if i in row else right[:0], pd.factorize(rows.component)[0])
+
+        def linked(i: int, others: np.ndarray) -> np.ndarray:
+            if i >= len(left) or not len(right):
+                return others[:0]
+            others = others[others >= right[0]]
+            return others[similar[i, others - right[0]]]
+
+        links = joining_links(linked, pd.factorize(rows.component)[0])
         return pa.table({"a": pa.array([digest[i] for i, _ in links], pa.binary()),
                          "b": pa.array([digest[j] for _, j in links], pa.binary())})
 
@@ -193,18 +200,23 @@ def branch(members: DataFrame) -> DataFrame:
         pending = found.where("parts > 1").drop("node", "parts")
         if level == DEPTH - 1 or pending.isEmpty():
             break
-    placed = placed.join(members.select("digest", "minwise"), "digest")
+    placed = (placed.withColumn("parts", F.ceil(F.col("parts") * NODE_ROWS / LAST_ROWS).cast("int"))
+              .join(members.select("digest", "minwise"), "digest"))
 
     def compare(rows: pa.Table) -> pa.Table:
+        # In one order, so that the trees give the same links.
+        rows = rows.sort_by("digest").combine_chunks()
         digest = rows["digest"].to_pylist()
         sketch = rows["minwise"].combine_chunks().flatten().to_numpy().reshape(len(digest), -1)
         group = rows["component"].combine_chunks().dictionary_encode().indices.to_numpy()
         part = rows["part"].to_numpy()
-        across = rows["low"][0] != rows["high"][0]
+        across = rows["low"][0].as_py() != rows["high"][0].as_py()
 
-        def near(i: int) -> np.ndarray:
-            rest = i + 1 + np.flatnonzero((group[i + 1:] != group[i]) & (~np.bool_(across) | (part[i + 1:] != part[i])))
-            return rest[(sketch[rest] == sketch[i]).mean(axis=1) >= LEAST_AGREEMENT]
+        def near(i: int, others: np.ndarray) -> np.ndarray:
+            others = others[group[others] != group[i]]
+            if across:
+                others = others[part[others] != part[i]]
+            return others[(sketch[others] == sketch[i]).mean(axis=1) >= LEAST_AGREEMENT]
 
         links = joining_links(near, np.arange(len(digest)))
         return pa.table({"a": pa.array([digest[i] for i, _ in links], pa.binary()),

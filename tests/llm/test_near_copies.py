@@ -48,6 +48,7 @@ def test_corpus_documents(spark):
 @pytest.mark.parametrize("node_rows", [128, 5])
 def test_large_groups_chains_and_odd_texts(spark, node_rows, monkeypatch):
     monkeypatch.setattr(near_copies, "NODE_ROWS", node_rows)
+    monkeypatch.setattr(near_copies, "LAST_ROWS", node_rows)
     monkeypatch.setattr(near_copies, "PART_ROWS", node_rows)
     rng = random.Random(4)
     base = [f"w{rng.randrange(10_000)}" for _ in range(150)]
@@ -75,7 +76,7 @@ def test_common_shingles_and_joining_links(monkeypatch):
     assert shared.tolist() == [[len(set(sets[i]) & set(sets[j])) for j in right] for i in left]
 
     pairs = {(i, j) for i in range(50) for j in range(i + 1, 50) if (j - i) % 7 == 0}
-    links = near_copies.joining_links(lambda i: np.array([j for a, j in sorted(pairs) if a == i], int), np.arange(50) // 2 * 2)
+    links = near_copies.joining_links(lambda i, others: others[[(i, j) in pairs for j in others.tolist()]], np.arange(50) // 2 * 2)
     assert set(links) <= pairs and len(links) == 24
 
 
