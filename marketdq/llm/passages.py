@@ -20,7 +20,7 @@ from marketdq.operators.sizing import join_small, materialize
 
 LENGTH = 400
 GRAM = 32
-TOKENS = 4
+TOKENS = 2
 PLACE_BITS = np.uint64(30)
 
 
@@ -116,7 +116,9 @@ def sorted_repeats(texts: DataFrame, length: int) -> DataFrame:
         outer = np.zeros(len(keys), bool)
         outer[[0, -1]] = True
         chosen = repeated | outer
-        yield pa.record_batch({**{t: keys[chosen, k] for k, t in enumerate(tokens)}, "doc": docs[chosen],
+        # Only the outermost suffixes are compared again, so the others go without their tokens.
+        inner = ~outer[chosen]
+        yield pa.record_batch({**{t: pa.array(keys[chosen, k], mask=inner) for k, t in enumerate(tokens)}, "doc": docs[chosen],
                                "low": low[chosen], "repeated": repeated[chosen], "outer": outer[chosen]})
 
     found = materialize(texts.select("doc", "text", "ranges").mapInArrow(suffixes, f"{kind}, doc long, low int")
