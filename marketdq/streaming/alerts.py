@@ -53,7 +53,9 @@ def price_alerts(ticks: DataFrame, closes: DataFrame, threshold: float = 3.0) ->
 
     Works on batches and streams. Ticks without a finite price or without known closes raise none.
     """
-    priced = ticks.where(finite_or_null("price").isNotNull()).withColumn("ticker", F.col("symbol"))
+    # Filters do not move below a generator. They would decode each tick once for every use of its fields.
+    fields = F.struct("symbol", "event_time", "source_system", "price")
+    priced = ticks.select("seq_no", F.inline(F.array(fields))).where(finite_or_null("price").isNotNull()).withColumn("ticker", F.col("symbol"))
     return (join_small(priced, closes, on=["ticker"], how="inner", cut=False)
             .withColumn("z_score", zscore(F.col("price"), F.col("mean_close"), F.col("std_close")))
             .where(F.abs("z_score") >= threshold).withColumn("alert_ts", F.current_timestamp())

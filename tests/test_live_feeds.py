@@ -6,12 +6,13 @@ import tempfile
 import pytest
 
 from helpers import assert_same, duck, root
+from marketdq.operators.decode import decode_ticks
 from marketdq.plans import audits_sql, ticks_sql
 from marketdq.plans.layers import silver_bars, ticker_reference
 from marketdq.plans.ticks import messages
 from marketdq.sources.hub import read_hub_stream
 from marketdq.streaming import feed_quality
-from marketdq.streaming.alerts import AlertTables, read_alerts, start_tick_alerts
+from marketdq.streaming.alerts import AlertTables, price_alerts, read_alerts, start_tick_alerts
 from marketdq.streaming.feed_quality import FeedQualityTables, read_feed_quality, start_feed_quality
 
 
@@ -60,3 +61,11 @@ def test_feed_quality_counts_each_message_once(spark, folder, scale, monkeypatch
     for source in sources:
         start_feed_quality(source, ref, tables, available_now=True).awaitTermination()
     assert_same(read_feed_quality(spark, tables), duck(root(scale)), ticks_sql.FEED_QUALITY_SQL)
+
+
+def test_alerts_decode_each_tick_once(spark):
+    ticks = decode_ticks(spark.createDataFrame([(1, bytearray(b"{}"))], "seq_no long, body binary"))
+    closes = spark.createDataFrame([("A", 1.0, 1.0)], "ticker string, mean_close double, std_close double")
+    plan = price_alerts(ticks, closes)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("rlike" in line.lower() or "from_json" in line.lower() for line in filters)
