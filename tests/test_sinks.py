@@ -14,6 +14,7 @@ from marketdq.operators.lookup import flag_known
 from marketdq.plans import ticks
 from marketdq.plans.layers import landed_bars, ticker_reference
 from marketdq.plans.schemas import LANDED_BAR_SCHEMA
+from marketdq.sinks import compaction
 from marketdq.sinks.compaction import compact_sink, read_compacted
 from marketdq.sinks.versioned import current_version, read_current, write_version
 from marketdq.sinks.writers import compact
@@ -76,6 +77,18 @@ def test_stream_sink_compaction_reads_each_row_once(spark):
     assert sum(1 for r in got if isinstance(r.v, float) and math.isnan(r.v)) == len(range(0, 160, 7))
 
 
+def test_sink_compaction_shares_a_large_partition_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(compaction, "TASK_ROWS", 500, raising=False)
+    work = tempfile.mkdtemp(prefix="marketdq-sink-")
+    sink, out = os.path.join(work, "sink"), os.path.join(work, "compacted")
+    rows = spark.range(0, 4000, 1, 1).select("id", F.when(F.col("id") >= 100, "2024-01-02").cast("date").alias("day"))
+    rows.write.parquet(sink)
+    compact_sink(spark, sink, out, rows.schema, 4000, partition_by={"d": F.col("day")})
+    files = spark.read.parquet(f"{out}/v00000001/data").groupBy(F.input_file_name()).count().collect()
+    assert 8 <= len(files) <= 10 and max(r["count"] for r in files) <= 1000
+    assert sorted(read_compacted(spark, sink, out, rows.schema).collect()) == sorted(rows.collect())
+
+
 def test_compaction_by_a_text_column_keeps_empty_text_apart_from_null(spark):
     table = os.path.join(tempfile.mkdtemp(prefix="marketdq-compact-"), "t")
     rows = spark.createDataFrame([("", 1), (None, 2), ("a b/c", 3)], "source string, n int")
