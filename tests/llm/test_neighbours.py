@@ -48,3 +48,20 @@ def test_copies_ties_and_odd_vectors(spark):
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
     pair = found(neighbours.nearest(table.where("vec_id in (100, 101)"), table.where("vec_id = 100")))
     assert pair == {100: [101]}
+
+
+def test_only_pairs_within_the_bound_are_compared_to_the_end():
+    rng = np.random.default_rng(3)
+    queries, rows = rng.normal(size=(40, 65)), rng.normal(size=(3000, 65))
+    far = neighbours.distances(queries, rows)
+    bound = np.sort(far, axis=1)[:, 20] + 1e-6
+    assert set(zip(*neighbours.scan(queries, rows, bound, 50.0))) == set(zip(*np.nonzero(far <= bound[:, None])))
+    assert len(neighbours.scan(queries, rows, bound, 0.5)[0]) <= 40 * 21
+
+
+def test_every_query_finds_k_rows_however_early_pairs_are_abandoned(spark):
+    rng = np.random.default_rng(4)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(400, 64)))],
+                                  "vec_id long, embedding array<float>")
+    got = found(neighbours.nearest(table, table.where("vec_id % 20 = 0"), k=20, doubt=-5.0))
+    assert len(got) == 20 and all(len(v) == 20 for v in got.values())
