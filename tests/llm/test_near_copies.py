@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketdq.llm import near_copies
 
@@ -86,3 +87,17 @@ def test_missing_ids_shared_ids_and_no_rows(spark):
     rows = near_copies.near_copy_groups(spark.createDataFrame([(None, text), (2, text), (2, "other"), (3, text)], schema)).collect()
     assert sorted(map(str, map(tuple, rows))) == ["(2, 1, 2, True)", "(2, 4, 2, True)", "(3, 4, 2, False)", "(None, 4, None, True)"]
     assert near_copies.near_copy_groups(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_full_sets_are_built_once_for_each_text(spark):
+    words = [f"w{i}" for i in range(60)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[1:])), (3, " ".join(words[30:]))], "doc_id long, text string")
+    classes = near_copies.materialize(near_copies.sketches(docs, 4))
+    members = classes.withColumn("component", F.col("digest"))
+    first, second, third = (r.digest for r in classes.orderBy("doc_id").collect())
+    near = spark.createDataFrame([(first, second), (first, third)], "a binary, b binary")
+    links = near_copies.links_between_groups(near, members, classes, docs, 4, 0.8)
+    assert [{bytes(r.a), bytes(r.b)} for r in links.collect()] == [{bytes(first), bytes(second)}]
+    # Each step in Python takes a worker of its own in every task: one for the sets and, after a shuffle, one to compare them.
+    plan = links._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall("EvalPython|MapInArrow|FlatMapGroupsInArrow", plan)) == 2
